@@ -70,7 +70,7 @@ def lexicon_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score filings with the lexicon and store the sentiment events table."""
-    out = job_dir(spark, "sentiment_events")
+    out = job_dir(spark, "sentiment_events", data_dir)
     sources.write_table(lexicon_events(spark, data_dir), out)
     return spark.read.parquet(out)
 
@@ -79,7 +79,7 @@ def panel_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach same-day filing sentiment to the clean panel and store it."""
     wide = clean_panel_wide(spark, data_dir)
     attached = S.attach_exact(P.with_factor_map(wide), lexicon_events(spark, data_dir))
-    out = job_dir(spark, "panel_sentiment")
+    out = job_dir(spark, "panel_sentiment", data_dir)
     sources.write_table(attached, out)
     return spark.read.parquet(out)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -103,8 +102,8 @@ def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cv_table(spark, _ModelRun(spark, data_dir).cv)
 
 
-def _store_model(spark: SparkSession, model_df: DataFrame) -> str:
-    path = job_dir(spark, "model")
+def _store_model(spark: SparkSession, data_dir: str, model_df: DataFrame) -> str:
+    path = job_dir(spark, "model", data_dir)
     sources.write_table(model_df.coalesce(1), path)
     return path
 
@@ -112,13 +111,13 @@ def _store_model(spark: SparkSession, model_df: DataFrame) -> str:
 def best_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose by mean cross-validated R^2, refit on all rows, store and read back."""
     run = _ModelRun(spark, data_dir)
-    path = _store_model(spark, run.best_table())
+    path = _store_model(spark, data_dir, run.best_table())
     return spark.read.parquet(path)
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model table, fitting and storing it first when absent."""
-    path = job_dir(spark, "model")
+    path = job_dir(spark, "model", data_dir)
     try:
         return spark.read.schema(M.MODEL_TABLE_SCHEMA).parquet(path)
     except Exception:  # no stored model yet
@@ -154,7 +153,7 @@ def top_predicted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 tickers by mean predicted return; the list is written as a table."""
     frame, _, _ = _frame(spark, data_dir)
     model = best_model_table(spark, data_dir)
-    out = job_dir(spark, "top_tickers")
+    out = job_dir(spark, "top_tickers", data_dir)
     sources.write_table(top_tickers(frame, model).coalesce(1), out)
     return spark.read.parquet(out)
 
@@ -163,9 +162,9 @@ def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate three penalised models in time order, refit and store the best,
     write the top 100 tickers; returns one row per model with its mean scores."""
     run = _ModelRun(spark, data_dir)
-    model_path = _store_model(spark, run.best_table())
+    model_path = _store_model(spark, data_dir, run.best_table())
     model = spark.read.parquet(model_path)
-    sources.write_table(top_tickers(run.frame, model).coalesce(1), job_dir(spark, "top_tickers"))
+    sources.write_table(top_tickers(run.frame, model).coalesce(1), job_dir(spark, "top_tickers", data_dir))
     rows = {}
     for name, _, _, _, mean_mse, mean_r2 in run.cv.scores:
         rows[name] = (name, mean_mse, mean_r2, name == run.cv.best)
@@ -174,5 +173,50 @@ def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_table_path(spark: SparkSession) -> str:
-    return posixpath.join(job_dir(spark, "model"))
+
+# ------------------------------------------------------------- factor ranking
+
+
+def _mi_inputs(spark: SparkSession, data_dir: str):
+    """Clean panel rows with a target, features imputed and scaled on those rows."""
+    from alphaloom.operators.panel import factor_columns
+
+    wide = clean_panel_wide(spark, data_dir).filter(F.col("stock_exret").isNotNull())
+    names = FT.factor_names(inputs.factor_lines(spark, data_dir))
+    avail = FT.feature_availability(names, factor_columns(wide.drop("year_month")))
+    features = FT.present_features(avail)
+    stats = FT.collect_statistics(FT.feature_statistics_frame(wide, features))
+    dropped = [s.feature for s in stats if not s.kept]
+    if dropped:
+        log.warning("factors without any value are not scored: %s", ", ".join(dropped))
+    z = FT.standardize(wide, stats, as_map=False)
+    return z, [s.feature for s in stats if s.kept]
+
+
+def factor_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each factor's KSG mutual information (k = 3) with the excess return."""
+    from alphaloom.operators.mutual_info import mutual_information
+
+    z, features = _mi_inputs(spark, data_dir)
+    return mutual_information(z, features)
+
+
+def top_factors(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    from alphaloom.operators.mutual_info import rank_factors
+
+    return rank_factors(factor_mutual_information(spark, data_dir), n)
+
+
+def factor_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile nulls of the clean panel, score every factor's mutual information with
+    the target, store the scores table (factor, mi, n_rows) and return it."""
+    from alphaloom.operators.panel import null_profile
+
+    profile = null_profile(clean_panel_wide(spark, data_dir)).collect()
+    worst = sorted(profile, key=lambda r: -r.n_missing)[:5]
+    log.info("clean panel: %d rows; most missing: %s", profile[0].n_rows if profile else 0,
+             ", ".join(f"{r.column}={r.n_missing}" for r in worst))
+    scores = factor_mutual_information(spark, data_dir)
+    out = job_dir(spark, "factor_scores", data_dir)
+    sources.write_table(scores.orderBy(F.desc("mi"), "factor").coalesce(1), out)
+    return spark.read.parquet(out)

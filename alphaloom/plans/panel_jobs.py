@@ -38,7 +38,7 @@ def clean_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = clean_panel_wide(spark, data_dir)
     repeated = P.key_audit(wide).count()
     log.info("clean panel: %d (stock_ticker, date) keys occur more than once", repeated)
-    out = job_dir(spark, "clean_panel")
+    out = job_dir(spark, "clean_panel", data_dir)
     sources.write_table(P.with_factor_map(wide), out)
     return spark.read.parquet(out)
 

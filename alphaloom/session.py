@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -22,15 +23,24 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for their tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+        # Local mode has one machine, so a fresh folder on it is shared by all tasks.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="alphaloom-"))
+        value = spark.sparkContext.getCheckpointDir()
     return value.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a job's output tables, below the shared folder."""
-    return posixpath.join(shared_dir(spark), "alphaloom", name)
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder for a job's output table, below the shared folder.
+
+    Tables are kept apart per input folder, so jobs over different data sets never
+    read each other's stored model or holdings.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return posixpath.join(shared_dir(spark), "alphaloom", key, name)
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
