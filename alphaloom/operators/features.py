@@ -101,27 +101,18 @@ def feature_statistics_frame(frame: DataFrame, features: list[str]) -> DataFrame
     scale = sqrt(sum over present (x - mean)^2 / N), N = all rows; 1 when 0.
     One aggregate pass over the wide frame (partial aggregation on every task).
     """
-    aggs = [F.count(F.lit(1)).alias("__N")]
-    for i, c in enumerate(features):
-        aggs += [
-            F.count(c).alias(f"__c{i}"),
-            F.avg(c).alias(f"__m{i}"),
-            F.var_pop(c).alias(f"__v{i}"),
-        ]
-    one = frame.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.lit(i + 1).alias("position"),
-                F.col(f"__c{i}").alias("n_present"),
-                F.col(f"__m{i}").alias("mean"),
-                F.col(f"__v{i}").alias("var_present"),
-            )
-            for i, c in enumerate(features)
-        ]
+    # Long form (feature, value): three aggregates per group instead of three per
+    # column keeps the generated code small however many features there are.
+    total = frame.agg(F.count(F.lit(1)).alias("__N"))
+    long = frame.select(*features).unpivot([], features, "feature", "x")
+    per = long.groupBy("feature").agg(
+        F.count("x").alias("n_present"), F.avg("x").alias("mean"), F.var_pop("x").alias("var_present")
+    )
+    spark = frame.sparkSession
+    order = spark.createDataFrame([(c, i + 1) for i, c in enumerate(features)], "feature string, position int")
+    rows = F.broadcast(order).join(per, "feature", "left").crossJoin(total).withColumn(
+        "n_present", F.coalesce("n_present", F.lit(0))
     )
-    rows = one.select("__N", F.explode(entries).alias("e")).select("__N", "e.*")
     sd = F.sqrt(F.col("var_present") * F.col("n_present") / F.col("__N"))
     return rows.select(
         "feature",

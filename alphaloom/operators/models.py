@@ -190,11 +190,11 @@ def segment_grams(
     """
     spark = frame.sparkSession
     p = len(features)
-    shift_row = frame.agg(
-        F.avg("stock_exret").alias("__y"), *[F.avg(c).alias(f"__m{i}") for i, c in enumerate(features)]
-    ).collect()[0]
-    y_shift = float(shift_row["__y"] or 0.0)
-    shift = np.array([float(shift_row[f"__m{i}"] or 0.0) for i in range(p)])
+    # Shift: the frame's mean of each column (long form keeps the aggregate small).
+    long = frame.select("stock_exret", *features).unpivot([], ["stock_exret", *features], "c", "x")
+    means = {r.c: r.m for r in long.groupBy("c").agg(F.avg("x").alias("m")).collect()}
+    y_shift = float(means.get("stock_exret") or 0.0)
+    shift = np.array([float(means.get(c) or 0.0) for c in features])
     if segments is None:
         tagged = frame.select(F.lit(0).alias("__seg"), F.col("stock_exret").alias("__y"), *features)
     else:

@@ -123,26 +123,32 @@ def null_profile(df: DataFrame) -> DataFrame:
     One aggregate pass; NaN counts as missing in floating columns.  Output rows are
     made by exploding the single aggregate row, so nothing is collected.
     """
-    aggs = [F.count(F.lit(1)).alias("__n")]
     fields = df.schema.fields
-    for i, f in enumerate(fields):
+    flags = []
+    for f in fields:
         floating = f.dataType.typeName() in ("double", "float")
         miss = is_missing(f.name) if floating else F.col(f.name).isNull()
-        aggs.append(F.count_if(miss).alias(f"__m{i}"))
-    one = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column"),
-                F.lit(i + 1).alias("position"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col(f"__m{i}").alias("n_missing"),
-            )
-            for i, f in enumerate(fields)
-        ]
+        flags.append(miss.cast("int"))
+    # One flag per column, exploded with its position and summed per column.
+    long = df.select(F.posexplode(F.array(*flags)).alias("pos", "miss"))
+    counts = long.groupBy("pos").agg(F.sum("miss").alias("n_missing"), F.count(F.lit(1)).alias("n_rows"))
+    spark = df.sparkSession
+    meta = spark.createDataFrame(
+        [(i, f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "pos int, column string, position int, data_type string",
     )
-    return one.select(F.col("__n").alias("n_rows"), F.explode(entries).alias("e")).select(
-        "e.column", "e.position", "e.data_type", "n_rows", "e.n_missing"
+    total = df.agg(F.count(F.lit(1)).alias("n_rows"))
+    return (
+        F.broadcast(meta)
+        .join(counts.drop("n_rows"), "pos", "left")
+        .crossJoin(total)
+        .select(
+            "column",
+            "position",
+            "data_type",
+            F.col("n_rows").cast("long"),
+            F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing"),
+        )
     )
 
 

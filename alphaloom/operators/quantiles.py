@@ -101,16 +101,22 @@ def exact_quantiles(
     long = long.select(*group_cols, F.col(value).cast("double").alias(value)).filter(
         F.col(value).isNotNull() & ~F.isnan(value)
     )
+    from alphaloom.session import cut_lineage
+
     bounds = _band_bounds(long, group_cols, value, qs, accuracy)
-    first = _select_ranks(long, bounds, group_cols, value, qs, use_full=False)
-    # Bands whose approximate bounds missed (never expected) are redone on the full range.
-    missed = first.filter(~F.col("ok")).select(*group_cols).distinct()
-    retry_bounds = bounds.join(missed, group_cols, "left_semi")
-    second = _select_ranks(
-        long.join(missed, group_cols, "left_semi"), retry_bounds, group_cols, value, qs, use_full=True
-    )
-    good = first.filter(F.col("ok")).join(missed, group_cols, "left_anti")
-    allq = good.unionByName(second).select(*group_cols, "qi", "qv")
+    # One small row per (group, quantile); checkpointed so the check below is cheap.
+    first = cut_lineage(long.sparkSession, _select_ranks(long, bounds, group_cols, value, qs, use_full=False))
+    if first.filter(~F.col("ok")).limit(1).count() == 0:
+        allq = first.select(*group_cols, "qi", "qv")
+    else:
+        # Bands whose approximate bounds missed the ranks are redone on the full range.
+        missed = first.filter(~F.col("ok")).select(*group_cols).distinct()
+        retry_bounds = bounds.join(missed, group_cols, "left_semi")
+        second = _select_ranks(
+            long.join(missed, group_cols, "left_semi"), retry_bounds, group_cols, value, qs, use_full=True
+        )
+        good = first.filter(F.col("ok")).join(missed, group_cols, "left_anti")
+        allq = good.unionByName(second).select(*group_cols, "qi", "qv")
     out = allq.groupBy(*group_cols).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(n) for i, n in enumerate(names)]
     )
