@@ -185,3 +185,34 @@ def performance_report(aligned: DataFrame, holdings: DataFrame | None, by=None,
     if holdings is not None:
         cols.append("turnover")
     return out.select(*by, *cols, F.coalesce(F.col("n_months"), F.lit(0)).cast("long").alias("n_months"))
+
+
+def report_from_holdings(holdings: DataFrame, market: DataFrame, by=None, with_turnover: bool = True, periods: int = 12) -> DataFrame:
+    """The performance report computed from one pass over the holdings.
+
+    Holdings are reduced to one row per (``by``, date) with the portfolio return and
+    half the gross weight; that series (months x groups rows) is checkpointed, and
+    every figure is derived from it, so the holdings are read once however many
+    figures are reported.
+    """
+    from alphaloom.session import broadcast_if_small, cut_lineage
+
+    by = list(by or [])
+    per_date = holdings.groupBy(*by, "date").agg(
+        F.coalesce(F.sum(F.col("weight") * F.col("stock_exret")), F.lit(0.0)).alias("portfolio_return"),
+        (F.sum(F.abs("weight")) / 2).alias("g"),
+    )
+    m = broadcast_if_small(market.select("date", "rf", "sp_ret"))
+    series = cut_lineage(holdings.sparkSession, per_date.join(m, "date", "left"))
+    aligned = series.filter(F.col("rf").isNotNull() & F.col("sp_ret").isNotNull()).withColumn(
+        "excess", F.col("portfolio_return") - F.col("rf")
+    ).withColumn("market_excess", F.col("sp_ret") - F.col("rf"))
+    report = performance_report(aligned, None, by, periods)
+    if with_turnover:
+        w = Window.partitionBy(*by).orderBy("date")
+        chg = series.withColumn("chg", F.abs(F.col("g") - F.lag("g").over(w)))
+        turnover = _group(chg, by, (F.lit(float(periods)) * F.avg("chg")).alias("turnover"))
+        report = report.join(turnover, by, "full") if by else report.crossJoin(turnover)
+        cols = [c for c in report.columns if c not in by and c not in ("turnover", "n_months")]
+        report = report.select(*by, *cols, "turnover", "n_months")
+    return report

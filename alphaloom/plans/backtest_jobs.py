@@ -58,11 +58,12 @@ def performance_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
         portfolio_construction_job(spark, data_dir)
         holdings = read_holdings(spark, path)
     holdings = holdings.filter(in_range("date", RESEARCH_START, RESEARCH_END))
-    returns = PF.portfolio_returns(holdings)
-    aligned = PF.align_market(returns, market_series(spark, data_dir))
-    sources.write_table(returns, job_dir(spark, "portfolio_returns", data_dir))
+    market = market_series(spark, data_dir)
+    returns_path = job_dir(spark, "portfolio_returns", data_dir)
+    sources.write_table(PF.portfolio_returns(holdings), returns_path)
+    aligned = PF.align_market(spark.read.parquet(returns_path), market)
     sources.write_table(R.cumulative_returns(aligned), job_dir(spark, "wealth_curves", data_dir))
-    return R.performance_report(aligned, holdings)
+    return R.report_from_holdings(holdings, market)
 
 
 # ------------------------------------------------------------------ signal frame

@@ -77,8 +77,7 @@ def turnover_traded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     holdings = monthly_long_short_holdings(spark, data_dir)
-    aligned = PF.align_market(PF.portfolio_returns(holdings), market_series(spark, data_dir))
-    return R.performance_report(aligned, holdings)
+    return R.report_from_holdings(holdings, market_series(spark, data_dir))
 
 
 def factor_long_short_report(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
@@ -93,9 +92,7 @@ def factor_long_short_report(spark: SparkSession, data_dir: str, n: int = 50) ->
         ["stock_ticker", "date", "permno", "stock_exret"], factors, "factor", "value"
     )
     holdings = PF.long_short(long, "value", n, by=["factor", "date"])
-    returns = PF.portfolio_returns(holdings, by=["factor"])
-    aligned = PF.align_market(returns, market_series(spark, data_dir))
-    report = R.performance_report(aligned, None, by=["factor"])
+    report = R.report_from_holdings(holdings, market_series(spark, data_dir), by=["factor"], with_turnover=False)
     names = spark.createDataFrame([(f,) for f in factors], "factor string")
     return F.broadcast(names).join(report, "factor", "left").select(
         "factor",
