@@ -128,3 +128,13 @@ def test_feed_stream_restarts_match_batch(spark, sf01):
     assert spark.read.parquet(rejected).count() == FL.malformed_count(
         spark.read.parquet(os.path.join(work, "all.parquet"))
     ).first().n_malformed
+
+
+def test_batch_scorer_path_matches_lexicon_logits(spark, sf01):
+    from alphaloom.plans import filing_jobs
+
+    jvm = {r.url: r.logits for r in filing_jobs.tone_score(spark, sf01).collect()}
+    batch = {r.url: r.logits for r in filing_jobs.pretrained_tone_logits(spark, sf01).collect()}
+    assert set(jvm) == set(batch)
+    for url, logits in jvm.items():
+        assert batch[url] == pytest.approx(logits, abs=1e-12)
