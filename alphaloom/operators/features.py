@@ -169,3 +169,30 @@ __all__ = [
     "standardize",
     "typed_panel",
 ]
+
+
+def select_features(df: DataFrame, factors: list[str], extra: tuple[str, ...] = ("sentiment",)) -> tuple[DataFrame, list[str], list[str]]:
+    """Project the listed factors that exist (list order), plus ``extra`` columns present.
+
+    Returns the projected frame, the feature names used and the listed names missing.
+    """
+    present = [f for f in factors if f in df.columns]
+    missing = [f for f in factors if f not in df.columns]
+    used = present + [e for e in extra if e in df.columns and e not in present]
+    keys = [c for c in ("date", "stock_ticker", "permno", "stock_exret") if c in df.columns]
+    return df.select(*keys, *used), used, missing
+
+
+def impute_mean(frame: DataFrame, stats: list[FeatureStats]) -> DataFrame:
+    """Replace missing values of each kept feature by its fitted mean; drop all-missing features."""
+    kept = {s.feature: s for s in stats if s.kept}
+    dropped = {s.feature for s in stats if not s.kept}
+    cols = []
+    for c in frame.columns:
+        if c in dropped:
+            continue
+        if c in kept:
+            cols.append(F.coalesce(F.col(c), F.lit(kept[c].mean)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return frame.select(*cols)

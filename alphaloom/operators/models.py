@@ -464,3 +464,23 @@ def feature_importance(model_df: DataFrame) -> DataFrame:
     w = Window.orderBy(F.desc("importance"), F.asc("feature"))
     # one row per model feature (a few hundred at most): a global window is fine
     return imp.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def regression_metrics(df: DataFrame, label: str, pred: str, by: list[str] | None = None) -> DataFrame:
+    """MSE and R^2 = 1 - SSE/SST (SST about the group's own label mean) per group."""
+    by = list(by or [])
+    err = (F.col(label) - F.col(pred)) ** 2
+    aggs = [F.avg(err).alias("mse"), F.sum(err).alias("__sse"), F.var_pop(label).alias("__v"), F.count(label).alias("__n")]
+    g = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    sst = F.col("__v") * F.col("__n")
+    return g.select(*by, "mse", F.when(sst > 0, F.lit(1.0) - F.col("__sse") / sst).alias("r2"))
+
+
+def save_model(model_df: DataFrame, path: str) -> None:
+    """Store a model table (one row per feature), replacing earlier output."""
+    model_df.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored model table with its declared schema."""
+    return spark.read.schema(MODEL_TABLE_SCHEMA).parquet(path)

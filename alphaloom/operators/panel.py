@@ -219,3 +219,60 @@ def long_values(panel: DataFrame, cols: list[str], name: str = "column") -> Data
         [], cols, name, "value"
     )
     return long.filter(F.col("value").isNotNull())
+
+
+def filter_date_range(df: DataFrame, col: str = "date", start=RESEARCH_START, end=RESEARCH_END) -> DataFrame:
+    """Rows whose ``col`` lies in the inclusive range (pushed to the scan when ``col`` is stored)."""
+    return df.filter(in_range(col, start, end))
+
+
+def month_keys(df: DataFrame, col: str = "date") -> DataFrame:
+    """Adds the month's first day (``year_month``) and calendar last day (``month_end``)."""
+    return df.withColumn("year_month", month_start(col)).withColumn("month_end", F.last_day(col))
+
+
+def distinct_tickers(df: DataFrame) -> DataFrame:
+    """The ticker universe."""
+    return df.select("stock_ticker").distinct()
+
+
+def ticker_month_counts(df: DataFrame, col: str = "date") -> DataFrame:
+    """Rows per (ticker, month)."""
+    return df.groupBy("stock_ticker", month_start(col).alias("year_month")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+
+
+def ticker_month_grid(df: DataFrame, start=RESEARCH_START, end=RESEARCH_END) -> DataFrame:
+    """Every ticker crossed with every month of the range (months generated per ticker row)."""
+    return distinct_tickers(df).select("stock_ticker", F.explode(month_sequence(start, end)).alias("year_month"))
+
+
+def filter_tickers(df: DataFrame, universe: DataFrame) -> DataFrame:
+    """Rows whose ticker is in ``universe`` (a semi-join; the universe is not multiplied in)."""
+    return df.join(universe.select("stock_ticker").distinct(), "stock_ticker", "left_semi")
+
+
+def check_columns(df: DataFrame, required: list[str]) -> DataFrame:
+    """(column, present) for each required column, read from the schema only."""
+    spark = df.sparkSession
+    have = set(df.columns)
+    return spark.createDataFrame([(c, c in have) for c in required], "column string, present boolean")
+
+
+def require_columns(df: DataFrame, required: list[str]) -> None:
+    """Raise when any required column is absent."""
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing required columns {missing}")
+
+
+def fill_neutral(df: DataFrame, col: str = "sentiment") -> DataFrame:
+    """Missing sentiment means neutral: replace null with 0."""
+    return df.withColumn(col, F.coalesce(F.col(col), F.lit(0.0)))
+
+
+def sort_panel(df: DataFrame, keys=("year_month", "stock_ticker"), limit: int | None = None) -> DataFrame:
+    """Order by the keys (a distributed range sort); ``limit`` previews the first rows."""
+    out = df.orderBy(*keys)
+    return out.limit(limit) if limit else out

@@ -75,3 +75,30 @@ def test_key_audit_laws(spark, data_root):
         pytest.skip("no odd tables")
     for r in panel_jobs.panel_key_audit(spark, odd).collect():
         assert 1 <= r.n_versions <= r.n_rows and r.n_rows >= 2
+
+
+def test_small_operators(spark):
+    rows = [(20000131, "A", 1, 0.1, 1.0, 2.0), (20000229, "B", 2, 0.2, None, 2.0)]
+    clean = P.clean_panel(_raw(spark, rows))
+    assert P.ticker_month_grid(clean).count() == 2 * 288
+    assert [r.stock_ticker for r in P.filter_tickers(clean, clean.filter("stock_ticker = 'B'")).collect()] == ["B"]
+    assert {r.column: r.present for r in P.check_columns(clean, ["date", "weight"]).collect()} == {
+        "date": True,
+        "weight": False,
+    }
+    with pytest.raises(ValueError):
+        P.require_columns(clean, ["weight"])
+    filled = P.fill_neutral(clean.withColumn("sentiment", F.lit(None).cast("double")))
+    assert {r.sentiment for r in filled.collect()} == {0.0}
+    assert [r.stock_ticker for r in P.sort_panel(clean, limit=1).collect()] == ["A"]
+
+
+def test_regression_metrics_and_model_table(spark, tmp_path):
+    from alphaloom.operators import models as M
+
+    df = spark.createDataFrame([(1.0, 1.5), (2.0, 2.0), (3.0, 2.5)], "y double, p double")
+    r = M.regression_metrics(df, "y", "p").first()
+    assert r.mse == pytest.approx(1 / 6) and r.r2 == pytest.approx(0.75)
+    model = spark.createDataFrame([("lasso", "f", 1, 0.5, 2.0, 0.1, 0.01)], M.MODEL_TABLE_SCHEMA)
+    M.save_model(model, str(tmp_path / "m"))
+    assert M.load_model(spark, str(tmp_path / "m")).first().coef == pytest.approx(0.1)
