@@ -150,7 +150,9 @@ def _gram_partials(n_features: int, shift: np.ndarray, y_shift: float, chunk: in
 
 
 def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum(np.stack(pdf["values"].to_numpy()), axis=0)
+    total = None
+    for v in pdf["values"]:
+        total = np.array(v, dtype=np.float64) if total is None else total + v
     return pd.DataFrame(
         {"segment": [int(pdf["segment"].iloc[0])], "chunk": [int(pdf["chunk"].iloc[0])], "values": [total]}
     )
@@ -208,7 +210,12 @@ def segment_grams(
         ]
     )
     partials = tagged.mapInPandas(_gram_partials(p, shift, y_shift, chunk), schema)
-    summed = partials.groupBy("segment", "chunk").applyInPandas(_sum_chunks, schema)
+    # Two-level tree sum: partials are first summed within fan_in buckets of input
+    # partitions, then across buckets, so no group holds more than ~fan_in arrays.
+    fan_in = max(1, int(np.ceil(np.sqrt(max(1, tagged.rdd.getNumPartitions())))))
+    bucketed = partials.withColumn("__b", F.spark_partition_id() % F.lit(fan_in))
+    level1 = bucketed.groupBy("segment", "chunk", "__b").applyInPandas(_sum_chunks, schema)
+    summed = level1.groupBy("segment", "chunk").applyInPandas(_sum_chunks, schema)
     rows = summed.collect()
     d = 2 * p + 2
     iu = np.triu_indices(d)
