@@ -49,8 +49,8 @@ def present_features(availability: DataFrame) -> list[str]:
 def model_frame(raw: DataFrame, features: list[str], start=RESEARCH_START, end=RESEARCH_END) -> DataFrame:
     """Rows used to fit models: any valid date in range and a non-null target.
 
-    The reference trains on the raw panel, so every day of the month counts and the
-    ticker may be empty.  NaN is null.  Columns: date, stock_ticker, permno,
+    Models train on the raw panel rather than the clean one, so every day of the
+    month counts and the ticker may be empty.  NaN is null.  Columns: date, stock_ticker, permno,
     stock_exret and the features.
     """
     if "stock_exret" not in raw.columns:

@@ -62,7 +62,7 @@ def clean_panel(
     """The clean panel, wide: calendar month-end rows of the research range.
 
     With ``snap=False`` rows dated on an earlier trading day are dropped (the
-    reference behaviour); with ``snap=True`` every valid date is moved to its
+    default research convention); with ``snap=True`` every valid date is moved to its
     calendar month-end.  Repeated rows and repeated keys are all kept.  Adds
     ``year_month``, the first day of the month.
     """
