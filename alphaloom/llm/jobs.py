@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.llm import archives, decontamination, mixing, page_text, sentence_spans, shingle_join, toxicity
+from alphaloom.llm import archives, decontamination, lm_scoring, mixing, page_text, sentence_spans, shingle_join, toxicity
 from alphaloom.session import shared_dir
 
 #: Texts that score this much or more count as toxic.
@@ -65,3 +65,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity.toxicity_column(F.col("text"), toxicity_lexicon(spark, data_dir))
     scored = table(spark, data_dir, "documents").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how much more every document reads like those labelled as good than like the whole corpus."""
+    good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    return lm_scoring.cross_entropy_difference(docs)
