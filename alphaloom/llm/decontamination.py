@@ -7,7 +7,8 @@ Sampled places of the embedding are hash keys; enough repetitions make near wind
 item with the wanted recall.  Every meeting is then checked by the exact edit distance in words.
 
 Only windows that could match are embedded: with at most a fifth of an item's words edited, at
-least four fifths of some window's words occur in the benchmark.
+least four fifths of a window's words occur in the benchmark, and the item's words that are rare
+in the documents are among them, but for as many as were edited.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ LEAST_WORDS = 8
 WALKS, SAMPLES = 6, 8
 #: Places of the embedding in one key.
 PLACES = 4
+#: Shares of the benchmark's words, the rarest first, whose number in a window must suffice.
+RARE = (0.5, 1.0)
+#: Texts are searched together up to about this many characters.
+SEARCH_CHARS = 16_000_000
 #: Items searched for in one pass over the documents; more items take further passes.
 ITEMS_PER_PASS = 20000
 _PAD = np.uint64(0)
@@ -43,7 +48,8 @@ class BenchmarkIndex:
 
     items: list[tuple[int, np.ndarray]]
     edits: float = EDITS
-    tables: dict[int, dict[int, list[int]]] = field(default_factory=dict)
+    #: By item length: sorted keys, and the item of each.
+    tables: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
     known: np.ndarray = field(default_factory=lambda: np.zeros(1 << 22, dtype=bool))
 
     @classmethod
@@ -56,34 +62,52 @@ class BenchmarkIndex:
             by_length[len(words)].append(k)
             index.known[index._slots(words)] = True
         for length, members in by_length.items():
-            keys, table = _keys(np.stack([found[k][1] for k in members])), defaultdict(list)
-            for k, row in zip(members, keys.tolist()):
-                for key in row:
-                    table[key].append(k)
-            index.tables[length] = dict(table)
+            keys = _keys(np.stack([found[k][1] for k in members]))
+            order = np.argsort(keys, axis=None)
+            index.tables[length] = (keys.ravel()[order], np.repeat(members, keys.shape[1])[order])
         return index
 
     def _slots(self, words: np.ndarray) -> np.ndarray:
         return (words & np.uint64(len(self.known) - 1)).astype(np.int64)
 
+    def _rare_words(self, slots: np.ndarray, share: float) -> tuple[dict[int, int], np.ndarray]:
+        """That share of the benchmark's words which is rarest in these documents.
+
+        Gives the fewest such words in the items of each length, and a running count of them
+        along the documents.
+        """
+        fewest: dict[int, int] = {}
+        often = np.bincount(slots, minlength=len(self.known))
+        used = [often[self._slots(words)] for _, words in self.items]
+        most = np.quantile(np.concatenate(used), share) if used else 0
+        for seen in used:
+            fewest[len(seen)] = min(fewest.get(len(seen), len(seen)), int((seen <= most).sum()))
+        return fewest, np.concatenate([[0], np.cumsum((self.known & (often <= most))[slots], dtype=np.int32)])
+
     def search(self, texts: pd.Series) -> list[list[tuple[int, int, int, int]]]:
         """For each text its leaks: item id, first word, number of words, edits."""
         hashes, offsets = text_word_hashes(texts)
-        hits = np.concatenate([[0], np.cumsum(self.known[self._slots(hashes)])])
+        slots = self._slots(hashes)
+        filters = [self._rare_words(slots, share) for share in RARE]
         out: list[list[tuple[int, int, int, int]]] = [[] for _ in range(len(texts))]
-        meetings: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for length, table in self.tables.items():
+        meetings: dict[tuple[int, int], set[int]] = defaultdict(set)
+        for length, (keys, items) in self.tables.items():
             if len(hashes) == 0:
                 break
-            padded = np.minimum(np.arange(len(hashes)) + length, len(hashes))
-            starts = np.flatnonzero(hits[padded] - hits[:-1] >= math.ceil((1 - self.edits) * length))
+            ends = np.minimum(np.arange(len(hashes)) + length, len(hashes))
+            starts = np.arange(len(hashes))
+            for fewest, seen in filters:
+                starts = starts[seen[ends[starts]] - seen[starts] >= fewest[length] - int(self.edits * length)]
             for k in range(0, len(starts), 20000):
                 at = starts[k : k + 20000]
                 place = at[:, None] + np.arange(length)
                 windows = np.where(place < len(hashes), hashes[np.minimum(place, len(hashes) - 1)], _PAD)
-                for start, row in zip(at.tolist(), _keys(windows).tolist()):
-                    for item in {i for key in row for i in table.get(key, ())}:
-                        meetings[int(np.searchsorted(offsets, start, side="right")) - 1, item].append(start)
+                wanted = _keys(windows)
+                low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
+                for row, column in np.argwhere(high > low).tolist():
+                    doc = int(np.searchsorted(offsets, at[row], side="right")) - 1
+                    for item in set(items[low[row, column] : high[row, column]].tolist()):
+                        meetings[doc, item].add(int(at[row]))
         for (doc, item), starts in meetings.items():
             item_id, words = self.items[item]
             most, done = int(self.edits * len(words)), -1
@@ -155,7 +179,8 @@ def leaks_column(text: Column, index: BenchmarkIndex) -> Column:
     def leaks(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         names = ("item_id", "first_word", "n_words", "edits")
         for part in parts:
-            found = [rows for at in range(0, len(part), 1000) for rows in index.search(part.iloc[at : at + 1000])]
+            group = part.str.len().fillna(0).cumsum() // SEARCH_CHARS
+            found = [rows for _, texts in part.groupby(group.to_numpy()) for rows in index.search(texts)]
             yield pd.Series([[dict(zip(names, row)) for row in rows] for rows in found], dtype=object)
 
     return leaks(text)
