@@ -74,7 +74,7 @@ class BenchmarkIndex:
         """That share of the benchmark's words which is rarest in these documents.
 
         Gives the fewest such words in the items of each length, and a running count of them
-        along the documents.
+        along the documents, which stays level beyond their end.
         """
         fewest: dict[int, int] = {}
         often = np.bincount(slots, minlength=len(self.known))
@@ -82,7 +82,9 @@ class BenchmarkIndex:
         most = np.quantile(np.concatenate(used), share) if used else 0
         for seen in used:
             fewest[len(seen)] = min(fewest.get(len(seen), len(seen)), int((seen <= most).sum()))
-        return fewest, np.concatenate([[0], np.cumsum((self.known & (often <= most))[slots], dtype=np.int32)])
+        seen = np.cumsum((self.known & (often <= most))[slots], dtype=np.int32)
+        beyond = np.full(max(fewest, default=0), seen[-1] if len(seen) else 0, dtype=np.int32)
+        return fewest, np.concatenate([np.zeros(1, dtype=np.int32), seen, beyond])
 
     def search(self, texts: pd.Series) -> list[list[tuple[int, int, int, int]]]:
         """For each text its leaks: item id, first word, number of words, edits."""
@@ -94,19 +96,23 @@ class BenchmarkIndex:
         for length, (keys, items) in self.tables.items():
             if len(hashes) == 0:
                 break
-            ends = np.minimum(np.arange(len(hashes)) + length, len(hashes))
-            starts = np.arange(len(hashes))
+            starts = None
             for fewest, seen in filters:
-                starts = starts[seen[ends[starts]] - seen[starts] >= fewest[length] - int(self.edits * length)]
+                least = fewest[length] - int(self.edits * length)
+                if starts is None:
+                    starts = np.flatnonzero(seen[length : length + len(hashes)] - seen[: len(hashes)] >= least)
+                else:
+                    starts = starts[seen[starts + length] - seen[starts] >= least]
             for k in range(0, len(starts), 20000):
                 at = starts[k : k + 20000]
                 place = at[:, None] + np.arange(length)
                 windows = np.where(place < len(hashes), hashes[np.minimum(place, len(hashes) - 1)], _PAD)
                 wanted = _keys(windows)
-                low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
-                for row, column in np.argwhere(high > low).tolist():
-                    doc = int(np.searchsorted(offsets, at[row], side="right")) - 1
-                    for item in set(items[low[row, column] : high[row, column]].tolist()):
+                low = np.searchsorted(keys, wanted)
+                rows, columns = np.nonzero(keys[np.minimum(low, len(keys) - 1)] == wanted)
+                docs = np.searchsorted(offsets, at[rows], side="right") - 1
+                for row, doc, first, key in zip(rows.tolist(), docs.tolist(), low[rows, columns].tolist(), wanted[rows, columns]):
+                    for item in set(items[first : np.searchsorted(keys, key, "right")].tolist()):
                         meetings[doc, item].add(int(at[row]))
         for (doc, item), starts in meetings.items():
             item_id, words = self.items[item]
