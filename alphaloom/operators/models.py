@@ -265,7 +265,8 @@ def _moments(g: np.ndarray, p: int):
     with np.errstate(invalid="ignore", divide="ignore"):
         m = np.where(n_present > 0, sum_u / n_present, 0.0)
     ss = np.diag(g)[:p] - m * sum_u
-    ss = np.maximum(ss, 0.0)
+    # What rounding leaves of a constant column is no spread: its scale is 1, as for exact zeros.
+    ss = np.where(ss <= 1e-14 * max(100.0, float(n) ** 0.5) * np.diag(g)[:p], 0.0, ss)
     scale = np.sqrt(ss / n) if n > 0 else np.ones(p)
     scale = np.where(scale == 0, 1.0, scale)
     return n, n_present, m, scale
@@ -306,8 +307,8 @@ def _coordinate_descent(c: np.ndarray, r: np.ndarray, l1: float, l2: float, tol=
                 w[j] = new
                 biggest = max(biggest, abs(delta) * diag[j])
         if biggest <= tol * scale:
-            break
-    return w
+            return w
+    raise RuntimeError(f"coordinate descent did not converge in {max_sweeps} sweeps")
 
 
 def fit_from_gram(g: np.ndarray, grams: SegmentGrams, spec: ModelSpec, positions: list[int]) -> FittedModel:

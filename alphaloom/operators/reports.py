@@ -135,7 +135,7 @@ def tear_sheet_returns(returns: DataFrame, equity: DataFrame, periods: int = 12)
         cagr.alias("cagr"),
         F.when(F.col("n") >= 2, F.lit(root) * F.col("sd")).alias("volatility"),
         F.when(has_sd, F.lit(root) * F.col("mean") / F.col("sd")).alias("sharpe"),
-        F.when(downside > 0, F.lit(root) * F.col("mean") / downside).alias("sortino"),
+        F.when((F.col("n") >= 2) & (downside > 0), F.lit(root) * F.col("mean") / downside).alias("sortino"),
         "max_drawdown",
     )
     return out.withColumn(

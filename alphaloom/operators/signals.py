@@ -94,7 +94,8 @@ def trade_ledger(
     exit_date = F.col("x.next_date")
     exit_price = F.when(exit_date.isNotNull(), F.col("x.next_price"))
     mark = F.when(exit_date.isNotNull(), exit_price * (1 - commission)).otherwise(F.col("last_price"))
-    growth = F.lit(1.0) + F.lit(fraction) * (mark - F.col("e.next_price") * (1 + commission)) / F.col("e.price")
+    gain = F.lit(fraction) * (mark - F.col("e.next_price") * (1 + commission))
+    growth = F.lit(1.0) + F.try_divide(gain, F.col("e.price"))  # null for a zero price
     return filled.select(
         "stock_ticker",
         F.col("trade_no").cast("int"),
@@ -138,7 +139,7 @@ def equity_curve(
     is_open = F.col("op_entry").isNotNull() & (F.col("op_exit").isNull() | (F.col("date") < F.col("op_exit")))
     mark = F.when(
         is_open,
-        F.lit(1.0) + F.lit(fraction) * (F.col("price") - F.col("op_entry") * (1 + commission)) / F.col("op_signal"),
+        F.lit(1.0) + F.try_divide(F.lit(fraction) * (F.col("price") - F.col("op_entry") * (1 + commission)), F.col("op_signal")),
     ).otherwise(F.lit(1.0))
     valued = b.select("stock_ticker", "date", (F.lit(cash) * F.col("closed") * mark).alias("value"))
     return valued.withColumn("final_value", F.last("value").over(_whole()))

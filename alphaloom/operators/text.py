@@ -67,11 +67,8 @@ def paragraph_text(bodies: DataFrame) -> DataFrame:
     return joined.select("url", "fetched_at", text.alias("text"), "n_paragraphs")
 
 
-def lexicon_arrays(lexicon: DataFrame, max_words: int = 20_000) -> tuple[list[str], list[str]]:
-    """Positive and negative words of a lexicon, checked to be small enough to inline."""
-    n = lexicon.count()
-    if n > max_words:
-        raise ValueError(f"lexicon has {n} words; at most {max_words} can be inlined")
+def lexicon_arrays(lexicon: DataFrame) -> tuple[list[str], list[str]]:
+    """Positive and negative words of a lexicon."""
     rows = lexicon.select(F.upper(strip_ws("word")).alias("w"), F.lower(strip_ws("tone")).alias("t")).collect()
     pos = sorted({r.w for r in rows if r.t == "positive"})
     neg = sorted({r.w for r in rows if r.t == "negative"})
@@ -82,8 +79,8 @@ def tone_counts(texts: DataFrame, positive: list[str], negative: list[str], max_
     """n_words (first ``max_words`` letter runs), n_positive and n_negative per text."""
     words = F.slice(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), 0), 1, max_words)
     step = texts.select("url", words.alias("w"))
-    pos = F.array(*[F.lit(x) for x in positive]) if positive else F.array().cast("array<string>")
-    neg = F.array(*[F.lit(x) for x in negative]) if negative else F.array().cast("array<string>")
+    # One constant string each keeps the plan small for lexicons of any length.
+    pos, neg = (F.split(F.lit("\n".join(side)), "\n") for side in (positive, negative))
     return step.select(
         "url",
         F.size("w").cast("int").alias("n_words"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from alphaloom.operators import signals as SG
 from alphaloom.plans.filing_jobs import lexicon_events
 from alphaloom.plans.model_jobs import stored_model
 from alphaloom.plans.panel_jobs import clean_panel_wide, market_series
-from alphaloom.session import job_dir
+from alphaloom.session import job_dir, path_missing
 
 # ----------------------------------------------------------- portfolio from model
 
@@ -54,7 +55,9 @@ def performance_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_dir(spark, "holdings", data_dir)
     try:
         holdings = read_holdings(spark, path)
-    except Exception:  # no stored holdings yet: form them first
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         portfolio_construction_job(spark, data_dir)
         holdings = read_holdings(spark, path)
     holdings = holdings.filter(in_range("date", RESEARCH_START, RESEARCH_END))

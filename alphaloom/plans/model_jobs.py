@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from alphaloom.operators import features as FT
 from alphaloom.operators import models as M
 from alphaloom.plans import inputs
 from alphaloom.plans.panel_jobs import clean_panel_wide
-from alphaloom.session import job_dir
+from alphaloom.session import job_dir, path_missing
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +121,9 @@ def stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_dir(spark, "model", data_dir)
     try:
         return spark.read.schema(M.MODEL_TABLE_SCHEMA).parquet(path)
-    except Exception:  # no stored model yet
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return best_model_table(spark, data_dir)
 
 
@@ -140,8 +143,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_tickers(frame: DataFrame, model: DataFrame, n: int = 100) -> DataFrame:
     """The n tickers with the highest mean prediction over the frame (ties by ticker)."""
     scored = M.predict_returns(frame.withColumn("stock_ticker", strip_ws("stock_ticker")), model)
+    # Averaging what is above the intercept keeps equal predictions exactly equal.
+    base = F.lit(float(model.agg(F.max("intercept")).first()[0] or 0.0))
     means = scored.filter(F.length("stock_ticker") > 0).groupBy("stock_ticker").agg(
-        F.avg("predicted_return").alias("mean_predicted_return")
+        (F.avg(F.col("predicted_return") - base) + base).alias("mean_predicted_return")
     )
     top = means.orderBy(F.desc("mean_predicted_return"), F.asc("stock_ticker")).limit(n)
     w = Window.orderBy(F.desc("mean_predicted_return"), F.asc("stock_ticker"))

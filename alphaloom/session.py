@@ -6,6 +6,7 @@ import hashlib
 import posixpath
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,11 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_dir(spark), "alphaloom-scratch", f"{name}-{uuid.uuid4().hex}")
 
 
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its table does not exist yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when the side is proven small.
 

@@ -90,7 +90,7 @@ def start_feed_stream(
     table: str,
     rejected: str,
     checkpoint: str,
-    max_files: int = 1,
+    max_files: int = 1000,
     available_now: bool = True,
 ):
     """Start the feed ingestion query over the parquet files under ``source``."""

@@ -44,7 +44,7 @@ def start_docs_stream(
     table: str,
     checkpoint: str,
     lexicon: DataFrame,
-    max_files: int = 1,
+    max_files: int = 1000,
     available_now: bool = True,
 ):
     positive, negative = TX.lexicon_arrays(lexicon)

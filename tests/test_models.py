@@ -7,6 +7,7 @@ import pytest
 
 from alphaloom.operators import features as FT
 from alphaloom.operators import models as M
+from alphaloom.plans import model_jobs
 
 
 def _frame(spark, x, y, dates=None):
@@ -120,3 +121,37 @@ def test_test_fold_error_matches_direct(spark):
         row = [r for r in cv.scores if r[0] == spec.name and r[1] == fold][0]
         assert row[2] == pytest.approx(mse, rel=1e-8)
         assert row[3] == pytest.approx(r2, rel=1e-8)
+
+
+def test_column_constant_in_training_has_scale_one(spark):
+    rng = np.random.default_rng(5)
+    n = 300
+    dates = [dt.date(2001, 1, 1) + dt.timedelta(days=i // 10) for i in range(n)]
+    x = rng.normal(size=(n, 2))
+    x[:, 1] = 11.1
+    x[-40:, 1] += rng.normal(size=40)
+    y = 0.3 * x[:, 0] + rng.normal(scale=0.1, size=n)
+    frame, cols = _frame(spark, x, y, dates)
+    segs = M.date_segments(frame)
+    cv = M.cross_validate(M.segment_grams(frame, cols, segs), [1, 2])
+    seg_of = {r.date: r.segment for r in segs.collect()}
+    seg = np.array([seg_of[d] for d in dates])
+    tr, te = seg <= 4, seg == 5
+    m, s = x[tr].mean(axis=0), np.array([x[tr, 0].std(), 1.0])
+    z = (x[tr] - m) / s
+    w = np.linalg.solve(z.T @ z + 0.1 * np.eye(2), z.T @ (y[tr] - y[tr].mean()))
+    mse = np.mean((y[te] - y[tr].mean() - (x[te] - m) / s @ w) ** 2)
+    row = [r for r in cv.scores if r[0] == M.DEFAULT_SPECS[2].name and r[1] == 4][0]
+    assert row[2] == pytest.approx(mse, rel=1e-7)
+
+
+def test_equal_predictions_rank_by_ticker(spark):
+    rows = [(t, dt.date(2001, 1, 1 + k), 0.1, float(k)) for k in range(7) for t in ("ZZ", "AB", "MM")][:-1]
+    frame = spark.createDataFrame(rows, "stock_ticker string, date date, stock_exret double, f1 double")
+    model = spark.createDataFrame([("lasso", "f1", 1, 3.0, 2.0, 0.0, 0.0123456789)], M.MODEL_TABLE_SCHEMA)
+    assert [r.stock_ticker for r in model_jobs.top_tickers(frame, model).orderBy("rank").collect()] == ["AB", "MM", "ZZ"]
+
+
+def test_unconverged_descent_is_an_error():
+    with pytest.raises(RuntimeError):
+        M._coordinate_descent(np.array([[1.0, 0.9], [0.9, 1.0]]), np.array([1.0, 0.5]), 0.0, 0.0, max_sweeps=1)

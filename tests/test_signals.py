@@ -104,3 +104,11 @@ def test_matches_plain_loop(spark):
 def test_negative_threshold_rejected(spark):
     with pytest.raises(ValueError):
         SG.trade_signals(_bars(spark, [("A", D0, 1.0, 1.0, 1.0)]), s=-0.1)
+
+
+def test_zero_price_gives_null(spark):
+    rows = [("A", D0, 0.0, 1.0, 1.0), ("A", D0.replace(year=D0.year + 1), 2.0, 1.0, 1.0), ("A", D0.replace(year=D0.year + 2), 3.0, 1.0, 1.0)]
+    pos = SG.position_state(SG.trade_signals(_bars(spark, rows)))
+    ledger = SG.trade_ledger(pos)
+    assert [r.net_return for r in ledger.collect()] == [None]
+    assert SG.equity_curve(pos, ledger).count() == 3

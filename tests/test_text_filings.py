@@ -138,3 +138,9 @@ def test_batch_scorer_path_matches_lexicon_logits(spark, sf01):
     assert set(jvm) == set(batch)
     for url, logits in jvm.items():
         assert batch[url] == pytest.approx(logits, abs=1e-12)
+
+
+def test_large_lexicon(spark):
+    lexicon = spark.range(25_000).selectExpr("concat('W', translate(cast(id as string), '0123456789', 'ABCDEFGHIJ')) word", "if(id % 2 = 0, 'positive', 'negative') tone")
+    counts = TX.tone_counts(spark.createDataFrame([("u", "wbc wbd other"), ("v", None)], "url string, text string"), *TX.lexicon_arrays(lexicon))
+    assert {(r.url, r.n_words, r.n_positive, r.n_negative) for r in counts.collect()} == {("u", 3, 1, 1), ("v", 0, 0, 0)}
