@@ -15,6 +15,8 @@ import numpy as np
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
+#: Bytes of text that are hashed together, so that the arrays stay small.
+_PIECE = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -66,11 +68,17 @@ def text_word_hashes(texts: Iterable[str | None], lower: bool = True) -> tuple[n
     A null text has no words.  Text ``i`` owns ``hashes[offsets[i]:offsets[i + 1]]``.
     """
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    joined = b"\n".join(parts)
-    data = np.frombuffer(joined.lower() if lower else joined, dtype=np.uint8)
-    starts, ends = word_spans(data)
-    begins = np.cumsum([0] + [len(p) + 1 for p in parts])
-    return hash_spans(data, starts, ends), np.searchsorted(starts, begins)
+    ends = np.cumsum([0] + [len(p) + 1 for p in parts])
+    hashes, offsets, first = [], [np.zeros(1, dtype=np.int64)], 0
+    while first < len(parts):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + _PIECE)))
+        joined = b"\n".join(parts[first:last])
+        data = np.frombuffer(joined.lower() if lower else joined, dtype=np.uint8)
+        starts, stops = word_spans(data)
+        hashes.append(hash_spans(data, starts, stops))
+        offsets.append(offsets[-1][-1] + np.searchsorted(starts, ends[first + 1 : last + 1] - ends[first]))
+        first = last
+    return np.concatenate(hashes or [np.empty(0, dtype=np.uint64)]), np.concatenate(offsets)
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
