@@ -104,7 +104,10 @@ def fit_tag_weights(pages: DataFrame, most: int = FIT_PAGES) -> dict[str, float]
     weighs the log-odds of that, up to about 9; one that mostly stands inside hardly weighs.
     """
     opened = F.regexp_count("html", F.lit(r"(?i)<article[\s>]"))
-    sample = pages.where(opened == 1).orderBy(F.xxhash64("url", "html")).limit(most).select("html")
+    labelled = pages.where(opened == 1).select("html", F.xxhash64("url", "html").alias("draw"))
+    # Only hashes are sorted; the pages themselves stay where they are.
+    last = labelled.select("draw").orderBy("draw").limit(most).agg(F.max("draw")).first()[0]
+    sample = labelled.where(F.col("draw") <= F.lit(last).cast("long")).select("html")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inside, outside = Counter(), Counter()
