@@ -115,7 +115,8 @@ def fit_tag_weights(pages: DataFrame, most: int = FIT_PAGES) -> dict[str, float]
             for page in frame["html"]:
                 count_tags(page, inside, outside)
         tags = sorted({*inside, *outside})
-        yield pd.DataFrame({"tag": tags, "inside": [inside[t] for t in tags], "outside": [outside[t] for t in tags]})
+        if tags:
+            yield pd.DataFrame({"tag": tags, "inside": [inside[t] for t in tags], "outside": [outside[t] for t in tags]})
 
     counted = sample.mapInPandas(count, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
     rows = counted.orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(1000).collect()
