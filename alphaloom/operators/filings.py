@@ -131,6 +131,25 @@ def select_filings(entries: DataFrame, forms=REPORT_FORMS, start=RESEARCH_START,
     ).select("accession_number", "cik", "form_type", "filing_date", "filing_href")
 
 
+def unfetched(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Wanted items without a successful fetch, with their attempts so far.
+
+    ``wanted`` has one column ``item``; ``fetches`` has item, status and fetched_at.  The
+    last attempt is the latest; of equal times, that with the highest status.
+    """
+    attempts = fetches.groupBy("item").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.max(F.struct("fetched_at", "status")).alias("last"),
+        F.bool_or(F.col("status") == 200).alias("done"),
+    )
+    return wanted.distinct().join(attempts, "item", "left").where("done is null or not done").select(
+        "item",
+        F.coalesce("n_attempts", F.lit(0)).cast("long").alias("n_attempts"),
+        F.col("last.status").alias("last_status"),
+        F.col("last.fetched_at").alias("last_fetched_at"),
+    )
+
+
 def filing_activity_monthly(entries: DataFrame) -> DataFrame:
     dated = entries.filter(F.col("filing_date").isNotNull())
     return dated.groupBy("cik", F.trunc("filing_date", "month").alias("month"), "form_type").agg(

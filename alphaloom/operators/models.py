@@ -93,13 +93,22 @@ def date_segments(frame: DataFrame, n_splits: int = 5) -> DataFrame:
     )
 
 
+def fold_segments(frame: DataFrame, n_splits: int = 5) -> DataFrame:
+    """(date, segment, n_rows) of ``date_segments``, worked out once: one row per date of the calendar.
+
+    Fails when there are too few dates for the splits.
+    """
+    rows = date_segments(frame, n_splits).select("date", "segment", "n_rows", "t").collect()
+    if any(r.t == 0 for r in rows):
+        raise ValueError(f"too few distinct dates for {n_splits} time-series splits")
+    return frame.sparkSession.createDataFrame(
+        [(r.date, r.segment, r.n_rows) for r in rows], "date date, segment int, n_rows long"
+    )
+
+
 def time_series_folds(frame: DataFrame, n_splits: int = 5) -> DataFrame:
     """(fold, date, role, n_rows) for every date each expanding-window fold uses."""
-    segs = date_segments(frame, n_splits)
-    t_zero = segs.filter(F.col("t") == 0).limit(1).count()
-    if t_zero:
-        raise ValueError(f"too few distinct dates for {n_splits} time-series splits")
-    folds = segs.select(
+    folds = fold_segments(frame, n_splits).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))).alias("fold")
     )
     role = F.when(F.col("segment") <= F.col("fold"), F.lit("train")).when(
@@ -158,6 +167,22 @@ def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+# One piece of a flattened matrix: matrices travel in chunks so that no row grows with their size.
+PARTIAL_SCHEMA = "segment int, chunk int, values array<double>"
+
+
+def sum_partials(partials: DataFrame, n_partitions: int) -> DataFrame:
+    """Add up matrices that every input partition gives as (segment, chunk, values).
+
+    A two-level tree: partials are first summed within buckets of input partitions,
+    then across buckets, so no group holds more than about sqrt(n_partitions) arrays.
+    """
+    fan_in = max(1, int(np.ceil(np.sqrt(max(1, n_partitions)))))
+    bucketed = partials.withColumn("__b", F.spark_partition_id() % F.lit(fan_in))
+    level1 = bucketed.groupBy("segment", "chunk", "__b").applyInPandas(_sum_chunks, PARTIAL_SCHEMA)
+    return level1.groupBy("segment", "chunk").applyInPandas(_sum_chunks, PARTIAL_SCHEMA)
+
+
 @dataclass
 class SegmentGrams:
     """Per-segment Gram matrices of the augmented vector, plus the shift used."""
@@ -180,6 +205,17 @@ class SegmentGrams:
                 out += self.grams[s]
         return out
 
+    def without(self, feature: str) -> SegmentGrams:
+        """The same rows without one feature."""
+        j = self.features.index(feature)
+        keep = np.delete(np.arange(2 * self.p + 2), [j, self.p + j])
+        return SegmentGrams(
+            self.features[:j] + self.features[j + 1 :],
+            np.delete(self.shift, j),
+            self.y_shift,
+            {s: g[np.ix_(keep, keep)] for s, g in self.grams.items()},
+        )
+
 
 def segment_grams(
     frame: DataFrame, features: list[str], segments: DataFrame | None, chunk: int = 8192
@@ -202,21 +238,8 @@ def segment_grams(
     else:
         seg = F.broadcast(segments.select("date", F.col("segment").alias("__seg")))
         tagged = frame.join(seg, "date").select("__seg", F.col("stock_exret").alias("__y"), *features)
-    schema = T.StructType(
-        [
-            T.StructField("segment", T.IntegerType()),
-            T.StructField("chunk", T.IntegerType()),
-            T.StructField("values", T.ArrayType(T.DoubleType())),
-        ]
-    )
-    partials = tagged.mapInPandas(_gram_partials(p, shift, y_shift, chunk), schema)
-    # Two-level tree sum: partials are first summed within fan_in buckets of input
-    # partitions, then across buckets, so no group holds more than ~fan_in arrays.
-    fan_in = max(1, int(np.ceil(np.sqrt(max(1, tagged.rdd.getNumPartitions())))))
-    bucketed = partials.withColumn("__b", F.spark_partition_id() % F.lit(fan_in))
-    level1 = bucketed.groupBy("segment", "chunk", "__b").applyInPandas(_sum_chunks, schema)
-    summed = level1.groupBy("segment", "chunk").applyInPandas(_sum_chunks, schema)
-    rows = summed.collect()
+    partials = tagged.mapInPandas(_gram_partials(p, shift, y_shift, chunk), PARTIAL_SCHEMA)
+    rows = sum_partials(partials, tagged.rdd.getNumPartitions()).collect()
     d = 2 * p + 2
     iu = np.triu_indices(d)
     packed: dict[int, list] = {}
@@ -372,16 +395,19 @@ class CrossValidation:
     scores: list[tuple]  # (model, fold, mse, r2, mean_mse, mean_r2)
     full_fits: dict[str, FittedModel]
     best: str
+    fold_fits: dict[tuple[str, int], FittedModel]  # by model name and fold
 
 
 def cross_validate(grams: SegmentGrams, positions: list[int], specs=DEFAULT_SPECS, n_splits: int = 5) -> CrossValidation:
     """Fit each spec on each fold's training segments and score it on the test segment."""
     raw = []
+    fold_fits = {}
     for spec in specs:
         for fold in range(n_splits):
             train = grams.total(range(0, fold + 1))
             test = grams.total([fold + 1])
             model = fit_from_gram(train, grams, spec, positions)
+            fold_fits[spec.name, fold] = model
             mse, r2 = score_on_gram(test, model, grams)
             raw.append((spec.name, fold, float(mse), None if r2 is None else float(r2)))
     scores = []
@@ -402,7 +428,7 @@ def cross_validate(grams: SegmentGrams, positions: list[int], specs=DEFAULT_SPEC
     ).name
     full = grams.total()
     fits = {spec.name: fit_from_gram(full, grams, spec, positions) for spec in specs}
-    return CrossValidation(scores, fits, best)
+    return CrossValidation(scores, fits, best, fold_fits)
 
 
 MODEL_TABLE_SCHEMA = T.StructType(
@@ -466,6 +492,42 @@ def predict_returns(df: DataFrame, model_df: DataFrame, name: str = "predicted_r
     return df.withColumn(name, predict_column(terms, intercept))
 
 
+def predict_by_fold(
+    df: DataFrame, keys: list[str], features: list[str], fits: dict[tuple[str, int], FittedModel], idle: float = 1e-8
+) -> DataFrame:
+    """(``keys``, model, predicted_return): every model's prediction from the fit of the row's ``fold``.
+
+    A fit whose coefficients are all zero (within ``idle``) cannot tell rows apart; its
+    predictions are null.
+    """
+    names = list(dict.fromkeys(name for name, _ in fits))
+    column = {f: j for j, f in enumerate(features)}
+    terms = {}
+    for key, fit in fits.items():
+        mean, weight = np.zeros(len(features)), np.zeros(len(features))
+        at = [column[f] for f in fit.features]
+        mean[at], weight[at] = fit.mean, fit.coef / fit.scale
+        terms[key] = (mean, weight, fit.intercept if np.any(np.abs(fit.coef) > idle) else np.nan)
+
+    def score(batches):
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=np.float64, na_value=np.nan)
+            folds = pdf["fold"].to_numpy()
+            out = pdf[keys].copy()
+            for name in names:
+                predicted = np.full(len(pdf), np.nan)
+                for fold in np.unique(folds):
+                    mean, weight, intercept = terms[name, int(fold)]
+                    mine = x[folds == fold]
+                    predicted[folds == fold] = intercept + np.where(np.isnan(mine), 0.0, mine - mean) @ weight
+                out[name] = predicted
+            yield out
+
+    kept = df.select(*keys, "fold", *features)
+    fields = [kept.schema[k] for k in keys] + [T.StructField(name, T.DoubleType()) for name in names]
+    return kept.mapInPandas(score, T.StructType(fields)).unpivot(keys, names, "model", "predicted_return")
+
+
 def feature_importance(model_df: DataFrame) -> DataFrame:
     """Features by |coef| descending, then name; rank from 1."""
     imp = model_df.select("feature", F.abs("coef").alias("importance"))

@@ -9,7 +9,7 @@ for it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.functions.dates import (
@@ -177,6 +177,15 @@ def key_audit(panel: DataFrame, broadcast_rows: int = 200_000) -> DataFrame:
     )
 
 
+def mark_conflicts(panel: DataFrame) -> DataFrame:
+    """The different rows of the panel, with ``in_conflict``: other values stand under the same (ticker, date).
+
+    Copies are combined on every task before they move.
+    """
+    same_key = Window.partitionBy("stock_ticker", "date")
+    return panel.distinct().withColumn("in_conflict", F.count(F.lit(1)).over(same_key) > 1)
+
+
 def ticker_universe(panel: DataFrame) -> DataFrame:
     """Each ticker with its first and last date, row count and distinct permnos."""
     return panel.groupBy("stock_ticker").agg(

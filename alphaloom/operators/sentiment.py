@@ -56,6 +56,33 @@ def attach_month(panel: DataFrame, events: DataFrame) -> DataFrame:
     ).drop("__n", "__s")
 
 
+def event_study(panel: DataFrame, events: DataFrame, months: int = 3, noise: float = 1e-12) -> DataFrame:
+    """Mean return in each month around the events, by form type and tone.
+
+    A ticker's return in a month is the mean of its rows' returns.  An event without a
+    return in a month does not count there; several events in one month each count.
+    """
+    returns = panel.where("stock_exret is not null").groupBy(F.upper("stock_ticker").alias("ticker"), "year_month").agg(
+        F.avg("stock_exret").alias("month_return")
+    )
+    tone = F.when(F.col("sentiment") > noise, "positive").when(F.col("sentiment") < -noise, "negative").otherwise("neutral")
+    around = events.select(
+        F.upper("stock_ticker").alias("ticker"),
+        "form_type",
+        tone.alias("tone"),
+        F.trunc("date", "month").alias("event_month"),
+        F.explode(F.sequence(F.lit(-months), F.lit(months))).alias("month_offset"),
+    ).withColumn("year_month", F.add_months("event_month", F.col("month_offset")))
+    found = around.join(returns, ["ticker", "year_month"]).groupBy("form_type", "tone", "month_offset").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.avg("month_return").alias("mean_exret"),
+        F.stddev_samp("month_return").alias("deviation"),
+    )
+    t_stat = F.try_divide(F.col("mean_exret") * F.sqrt("n_events"), F.col("deviation"))
+    known = (F.col("n_events") >= 2) & (F.col("deviation") >= noise)
+    return found.select("form_type", "tone", "month_offset", "n_events", "mean_exret", F.when(known, t_stat).alias("t_stat"))
+
+
 def sentiment_coverage(attached: DataFrame) -> DataFrame:
     """Per calendar year: rows, rows with a same-month filing, coverage and their mean score."""
     covered = F.col("n_filings") > 0

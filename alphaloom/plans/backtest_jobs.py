@@ -15,6 +15,7 @@ from alphaloom.operators import portfolio as PF
 from alphaloom.operators import reports as RP
 from alphaloom.operators import sentiment as S
 from alphaloom.operators import signals as SG
+from alphaloom.plans import inputs
 from alphaloom.plans.filing_jobs import lexicon_events
 from alphaloom.plans.model_jobs import stored_model
 from alphaloom.plans.panel_jobs import clean_panel_wide, market_series
@@ -23,6 +24,14 @@ from alphaloom.session import job_dir, path_missing
 # ----------------------------------------------------------- portfolio from model
 
 
+def holdings_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the holdings formed from the input tables as they stand are stored."""
+    version = inputs.version(
+        spark, data_dir, "stock_panel", "factor_list", "company_pages", "filing_feed", "filing_docs", "tone_lexicon"
+    )
+    return job_dir(spark, f"holdings/{version}", data_dir)
+
+
 def portfolio_construction_job(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """Score the panel with sentiment using the stored model; hold the n best rows long
     and the n worst short over all dates; store the holdings."""
@@ -33,7 +42,7 @@ def portfolio_construction_job(spark: SparkSession, data_dir: str, n: int = 50)
     holdings = holdings.select(
         "stock_ticker", "date", "permno", "stock_exret", "form_type", "sentiment", "predicted_return", "leg", "weight"
     )
-    out = job_dir(spark, "holdings", data_dir)
+    out = holdings_path(spark, data_dir)
     sources.write_table(holdings, out)
     return spark.read.schema(sources.tables.HOLDINGS_SCHEMA).parquet(out)
 
@@ -52,7 +61,7 @@ def performance_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The monthly return series and the wealth curves are kept as tables.
     """
-    path = job_dir(spark, "holdings", data_dir)
+    path = holdings_path(spark, data_dir)
     try:
         holdings = read_holdings(spark, path)
     except AnalysisException as error:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom import sources
+from alphaloom.functions.text import strip_ws
 from alphaloom.operators import filings as FL
 from alphaloom.operators import panel as P
 from alphaloom.operators import sentiment as S
@@ -36,6 +37,17 @@ def selected_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.select_filings(FL.feed_entries(inputs.filing_feed(spark, data_dir)))
 
 
+def crawl_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the crawl still has to fetch: ticker lookups and filing bodies without a successful fetch."""
+    tickers = clean_panel_wide(spark, data_dir).select(F.upper("stock_ticker").alias("item"))
+    lookups = inputs.company_pages(spark, data_dir).withColumn("item", F.upper(strip_ws("stock_ticker")))
+    filings = selected_filings(spark, data_dir).join(ticker_cik(spark, data_dir), "cik", "left_semi")
+    bodies = inputs.filing_docs(spark, data_dir).withColumn("item", F.col("url"))
+    companies = FL.unfetched(tickers, lookups).select(F.lit("company").alias("kind"), "*")
+    documents = FL.unfetched(filings.select(F.col("filing_href").alias("item")), bodies)
+    return companies.unionByName(documents.select(F.lit("filing").alias("kind"), "*"))
+
+
 def filing_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.filing_activity_monthly(FL.feed_entries(inputs.filing_feed(spark, data_dir)))
 

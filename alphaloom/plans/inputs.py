@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alphaloom import sources
 
@@ -33,3 +36,20 @@ def filing_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tone_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.read_tone_lexicon(spark, sources.table_path(data_dir, "tone_lexicon"))
+
+
+def version(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A short text that changes whenever a file of the tables does.
+
+    Only file names, sizes and times are read, so results stored under it are found
+    again as long as their inputs stay the same.
+    """
+    files = [
+        spark.read.parquet(sources.table_path(data_dir, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        )
+        for name in tables
+    ]
+    seen = reduce(DataFrame.union, files).distinct()
+    mixed = seen.agg(F.bit_xor(F.xxhash64(*seen.columns))).first()[0] or 0
+    return f"{mixed & (2**64 - 1):016x}"

@@ -12,6 +12,7 @@ from alphaloom import sources
 from alphaloom.functions.text import strip_ws
 from alphaloom.operators import features as FT
 from alphaloom.operators import models as M
+from alphaloom.operators.panel import require_columns
 from alphaloom.plans import inputs
 from alphaloom.plans.panel_jobs import clean_panel_wide
 from alphaloom.session import job_dir, path_missing
@@ -28,16 +29,24 @@ def feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.feature_availability(FT.factor_names(inputs.factor_lines(spark, data_dir)), raw.columns)
 
 
-def _frame(spark: SparkSession, data_dir: str):
+def listed_features(spark: SparkSession, data_dir: str) -> tuple[list[str], list[int]]:
+    """The listed factors that the panel has, with their list positions; the missing ones are reported.
+
+    Fails when the panel has no target column.
+    """
     raw = inputs.panel(spark, data_dir)
-    avail = FT.feature_availability(FT.factor_names(inputs.factor_lines(spark, data_dir)), raw.columns)
-    present = avail.filter("present").orderBy("position").select("factor", "position").collect()
-    missing = [r.factor for r in avail.filter(~F.col("present")).collect()]
+    require_columns(raw, ["stock_exret"])
+    listed = FT.feature_availability(FT.factor_names(inputs.factor_lines(spark, data_dir)), raw.columns)
+    rows = listed.orderBy("position").collect()
+    missing = [r.factor for r in rows if not r.present]
     if missing:
         log.warning("listed factors missing from the panel: %s", ", ".join(missing))
-    features = [r.factor for r in present]
-    positions = [int(r.position) for r in present]
-    return FT.model_frame(raw, features), features, positions
+    return [r.factor for r in rows if r.present], [int(r.position) for r in rows if r.present]
+
+
+def _frame(spark: SparkSession, data_dir: str):
+    features, positions = listed_features(spark, data_dir)
+    return FT.model_frame(inputs.panel(spark, data_dir), features), features, positions
 
 
 def factor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +69,13 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.time_series_folds(frame)
 
 
-class _ModelRun:
+class ModelRun:
     """Shared state of one model-selection run: frame, grams and cross-validation."""
 
     def __init__(self, spark: SparkSession, data_dir: str, n_splits: int = 5, specs=M.DEFAULT_SPECS):
         self.spark = spark
         self.frame, self.features, self.positions = _frame(spark, data_dir)
-        self.segments = M.date_segments(self.frame, n_splits)
-        t = self.segments.select(F.min("t")).collect()[0][0]
-        if not t:
-            raise ValueError(f"too few distinct dates for {n_splits} time-series splits")
+        self.segments = M.fold_segments(self.frame, n_splits)
         self.grams = M.segment_grams(self.frame, self.features, self.segments)
         self.cv = M.cross_validate(self.grams, self.positions, specs, n_splits)
 
@@ -100,25 +106,30 @@ def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.cv_table(spark, _ModelRun(spark, data_dir).cv)
+    return M.cv_table(spark, ModelRun(spark, data_dir).cv)
+
+
+def _model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the model of the input tables as they stand is stored."""
+    return job_dir(spark, "model/" + inputs.version(spark, data_dir, "stock_panel", "factor_list"), data_dir)
 
 
 def _store_model(spark: SparkSession, data_dir: str, model_df: DataFrame) -> str:
-    path = job_dir(spark, "model", data_dir)
+    path = _model_path(spark, data_dir)
     sources.write_table(model_df.coalesce(1), path)
     return path
 
 
 def best_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose by mean cross-validated R^2, refit on all rows, store and read back."""
-    run = _ModelRun(spark, data_dir)
+    run = ModelRun(spark, data_dir)
     path = _store_model(spark, data_dir, run.best_table())
     return spark.read.parquet(path)
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model table, fitting and storing it first when absent."""
-    path = job_dir(spark, "model", data_dir)
+    """The stored model table, fitting and storing it first when absent or when its inputs changed."""
+    path = _model_path(spark, data_dir)
     try:
         return spark.read.schema(M.MODEL_TABLE_SCHEMA).parquet(path)
     except AnalysisException as error:
@@ -166,7 +177,7 @@ def top_predicted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate three penalised models in time order, refit and store the best,
     write the top 100 tickers; returns one row per model with its mean scores."""
-    run = _ModelRun(spark, data_dir)
+    run = ModelRun(spark, data_dir)
     model_path = _store_model(spark, data_dir, run.best_table())
     model = spark.read.parquet(model_path)
     sources.write_table(top_tickers(run.frame, model).coalesce(1), job_dir(spark, "top_tickers", data_dir))

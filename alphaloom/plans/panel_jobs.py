@@ -12,7 +12,7 @@ from alphaloom.functions.dates import RESEARCH_END, RESEARCH_START, in_range
 from alphaloom.operators import panel as P
 from alphaloom.operators import quantiles as Q
 from alphaloom.plans import inputs
-from alphaloom.session import job_dir
+from alphaloom.session import cut_lineage, job_dir
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +36,29 @@ def clean_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     returned frame reads it back.
     """
     wide = clean_panel_wide(spark, data_dir)
-    repeated = P.key_audit(wide).count()
+    repeated = wide.groupBy("stock_ticker", "date").count().where("count > 1").count()
     log.info("clean panel: %d (stock_ticker, date) keys occur more than once", repeated)
     out = job_dir(spark, "clean_panel", data_dir)
     sources.write_table(P.with_factor_map(wide), out)
     return spark.read.parquet(out)
 
 
+def unique_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel with one row per ticker and date.
+
+    Exact copies are dropped.  Where rows of one key disagree, nothing tells which is
+    right: all of them go to a quarantine table and none to the unique panel.
+    """
+    rows = cut_lineage(spark, P.mark_conflicts(clean_panel_wide(spark, data_dir)))
+    out = job_dir(spark, "unique_panel", data_dir)
+    factors = P.factor_columns(rows.drop("year_month"))
+    sources.write_table(
+        P.with_factor_map(rows.where("in_conflict"), factors), job_dir(spark, "panel_quarantine", data_dir)
+    )
+    sources.write_table(P.with_factor_map(rows.where("not in_conflict"), factors), out)
+    return spark.read.parquet(out)
+
+
 def month_end_snapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean panel keeping off-month-end rows, moved to their calendar month-end."""
     return P.with_factor_map(clean_panel_wide(spark, data_dir, snap=True))
@@ -68,11 +84,6 @@ def describe_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.describe_keys(clean_panel_wide(spark, data_dir))
 
 
-def _numeric_long(wide: DataFrame) -> DataFrame:
-    cols = ["stock_exret"] + P.factor_columns(wide.drop("year_month"))
-    return wide.select(*cols).unpivot([], cols, "column", "value")
-
-
 def describe_panel_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample sd, min, exact quartiles and max of the target and every factor."""
     wide = clean_panel_wide(spark, data_dir).drop("year_month")

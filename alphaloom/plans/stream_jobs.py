@@ -11,6 +11,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from alphaloom import sources
 from alphaloom.plans import inputs
 from alphaloom.plans.filing_jobs import ticker_cik
 from alphaloom.session import job_dir
@@ -38,12 +39,14 @@ def _feed(spark: SparkSession, data_dir: str) -> str:
 
 
 def feed_entries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the filing feed as a stream; the current filings table, one row per filing."""
-    return FS.read_filings(spark, _feed(spark, data_dir))
+    """Ingest the filing feed as a stream; stores and returns the filings table, one row per filing."""
+    out = job_dir(spark, "filings", data_dir)
+    sources.write_table(FS.read_filings(spark, _feed(spark, data_dir)), out)
+    return spark.read.parquet(out)
 
 
 def filing_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score filing bodies as they arrive; the current sentiment events table."""
+    """Score filing bodies as they arrive; stores and returns the events table, one row per ticker and filing."""
     filings = _feed(spark, data_dir)
     base = job_dir(spark, "docs_stream", data_dir)
     q = SS.start_docs_stream(
@@ -54,4 +57,6 @@ def filing_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.tone_lexicon(spark, data_dir),
     )
     q.awaitTermination()
-    return SS.read_events(spark, filings, posixpath.join(base, "scores"), ticker_cik(spark, data_dir))
+    out = job_dir(spark, "streamed_events", data_dir)
+    sources.write_table(SS.read_events(spark, filings, posixpath.join(base, "scores"), ticker_cik(spark, data_dir)), out)
+    return spark.read.parquet(out)

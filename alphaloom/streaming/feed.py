@@ -1,10 +1,9 @@
 """Filing feed as a stream: a filings table kept current by accession number.
 
 Each micro-batch is parsed and pre-aggregated per accession number (earliest
-fetch, copy count and the earliest copy's values) and written to the table as the
-part of that batch id.  Rewriting a batch's part is idempotent, so a batch that
-is replayed after a failure replaces its own part; the stream's checkpoint makes
-a restart resume where it stopped.  Reading the table merges the parts per
+fetch, copy count and the earliest copy's values) and stored as a part of the table
+(:mod:`alphaloom.streaming.parts`), so a batch that is replayed after a failure
+replaces its own part; the stream's checkpoint makes a restart resume where it stopped.  Reading the table merges the parts per
 accession number with the same associative aggregate, so the result equals the
 batch job over all rows, in any arrival order and however late a row arrives.
 Entries that are not well-formed are set aside in their own table.
@@ -19,13 +18,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.operators import filings as FL
 from alphaloom.sources.tables import FILING_FEED_SCHEMA
-
-PART_COLUMNS = [
-    "accession_number",
-    "first_fetched_at",
-    "n_copies",
-    "p",
-]
+from alphaloom.streaming.parts import read_parts, write_part
 
 
 def batch_partial(parsed: DataFrame) -> DataFrame:
@@ -39,15 +32,18 @@ def batch_partial(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_filings(spark: SparkSession, table: str) -> DataFrame:
-    """The current filings table: parts merged per accession number."""
-    parts = spark.read.parquet(table)
-    merged = parts.groupBy("accession_number").agg(
+def fold(rows: DataFrame) -> DataFrame:
+    """Merge partial rows of the same accession number."""
+    return rows.groupBy("accession_number").agg(
         F.min("first_fetched_at").alias("first_fetched_at"),
         F.sum("n_copies").alias("n_copies"),
         F.min("p").alias("p"),
     )
-    return merged.select(
+
+
+def read_filings(spark: SparkSession, table: str) -> DataFrame:
+    """The current filings, one row per accession number."""
+    return fold(read_parts(spark, table)).select(
         "accession_number",
         F.col("p.cik").alias("cik"),
         F.col("p.form_type").alias("form_type"),
@@ -59,22 +55,11 @@ def read_filings(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def compact(spark: SparkSession, table: str, into: str) -> None:
-    """Fold all parts of ``table`` into one part at ``into`` (a new folder)."""
-    parts = spark.read.parquet(table)
-    folded = parts.groupBy("accession_number").agg(
-        F.min("first_fetched_at").alias("first_fetched_at"),
-        F.sum("n_copies").alias("n_copies"),
-        F.min("p").alias("p"),
-    )
-    folded.write.mode("overwrite").parquet(posixpath.join(into, "batch=0"))
-
-
 def _writer(table: str, rejected: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = FL.parse_entries(batch).persist()
         try:
-            batch_partial(parsed).write.mode("overwrite").parquet(posixpath.join(table, f"batch={batch_id}"))
+            write_part(batch_partial(parsed), fold, table, batch_id)
             parsed.filter(~F.col("well_formed")).select("cik", "fetched_at", "entry_xml").write.mode(
                 "overwrite"
             ).parquet(posixpath.join(rejected, f"batch={batch_id}"))

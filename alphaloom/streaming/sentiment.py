@@ -12,8 +12,6 @@ and restarts neither rescore nor lose filings.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +20,12 @@ from alphaloom.operators import sentiment as S
 from alphaloom.operators import text as TX
 from alphaloom.sources.tables import FILING_DOCS_SCHEMA
 from alphaloom.streaming.feed import read_filings
+from alphaloom.streaming.parts import read_parts, write_part
+
+
+def latest(rows: DataFrame) -> DataFrame:
+    """The latest score of each url, then that of the longer body."""
+    return rows.groupBy("url").agg(F.max("s").alias("s"))
 
 
 def _score_writer(table: str, positive: list[str], negative: list[str]):
@@ -31,9 +35,7 @@ def _score_writer(table: str, positive: list[str], negative: list[str]):
         texts = TX.paragraph_text(best)
         scores = TX.tone_score(TX.tone_counts(texts, positive, negative))
         keyed = best.select("url", "fetched_at", F.length("html").alias("n")).join(scores, "url")
-        keyed.select("url", F.struct("fetched_at", "n", "sentiment").alias("s")).write.mode("overwrite").parquet(
-            posixpath.join(table, f"batch={batch_id}")
-        )
+        write_part(keyed.select("url", F.struct("fetched_at", "n", "sentiment").alias("s")), latest, table, batch_id)
 
     return write
 
@@ -58,8 +60,7 @@ def start_docs_stream(
 
 def read_scores(spark: SparkSession, table: str) -> DataFrame:
     """Current score per url: the latest status-200 fetch, then the longer body."""
-    parts = spark.read.parquet(table)
-    return parts.groupBy("url").agg(F.max("s").alias("s")).select("url", F.col("s.sentiment").alias("sentiment"))
+    return latest(read_parts(spark, table)).select("url", F.col("s.sentiment").alias("sentiment"))
 
 
 def read_events(spark: SparkSession, filings_table: str, scores_table: str, tickers: DataFrame) -> DataFrame:

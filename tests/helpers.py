@@ -1,8 +1,8 @@
 import math
 
-from alphaloom.plans import backtest_jobs, filing_jobs, model_jobs, panel_jobs, portfolio_jobs, stream_jobs
+from alphaloom.plans import backtest_jobs, filing_jobs, model_jobs, panel_jobs, portfolio_jobs, research_jobs, stream_jobs
 
-JOB_MODULES = (panel_jobs, model_jobs, portfolio_jobs, filing_jobs, backtest_jobs, stream_jobs)
+JOB_MODULES = (panel_jobs, model_jobs, portfolio_jobs, filing_jobs, backtest_jobs, research_jobs, stream_jobs)
 
 
 def job(name):
