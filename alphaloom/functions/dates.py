@@ -21,14 +21,6 @@ def parse_yyyymmdd(c: str | Column) -> Column:
     return F.try_to_date(as_col(c).cast("string"), "yyyyMMdd")
 
 
-def parse_date(c: str | Column, fmt: str | None = None) -> Column:
-    """Parse a date by an explicit format; ``None`` keeps DATE and casts ISO strings."""
-    col = as_col(c)
-    if fmt is None:
-        return col.cast("date")
-    return F.try_to_date(col.cast("string"), fmt)
-
-
 def in_range(c: str | Column, start=RESEARCH_START, end=RESEARCH_END) -> Column:
     """Inclusive date range test (null dates are outside)."""
     return as_col(c).between(F.lit(start), F.lit(end))

@@ -26,7 +26,3 @@ def softmax_difference(logits: str | Column, pos: int, neg: int) -> Column:
     exps = F.transform(arr, lambda x: F.exp(x - top))
     total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
     return (F.element_at(exps, pos + 1) - F.element_at(exps, neg + 1)) / total
-
-
-def annualised(c: Column, periods_per_year: int = 12, power: float = 1.0) -> Column:
-    return c * F.lit(float(periods_per_year) ** power)

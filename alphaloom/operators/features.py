@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alphaloom.functions.dates import RESEARCH_END, RESEARCH_START
 from alphaloom.functions.text import strip_ws
-from alphaloom.operators.panel import factor_columns, factor_map, typed_panel
+from alphaloom.operators.panel import factor_map
 
 
 def factor_names(lines: DataFrame) -> DataFrame:
@@ -147,17 +147,6 @@ def standardize(frame: DataFrame, stats: list[FeatureStats], as_map: bool = True
     return wide.select(*keys, factor_map([s.feature for s in kept]).alias("factors"))
 
 
-def load_features(spark: SparkSession, factor_lines: DataFrame, raw: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Factor availability against the panel, and the present features in list order."""
-    names = factor_names(factor_lines)
-    avail = feature_availability(names, raw.columns)
-    return avail, present_features(avail)
-
-
-def panel_features(raw: DataFrame) -> list[str]:
-    return factor_columns(raw)
-
-
 __all__ = [
     "FeatureStats",
     "collect_statistics",
@@ -167,7 +156,6 @@ __all__ = [
     "model_frame",
     "present_features",
     "standardize",
-    "typed_panel",
 ]
 
 

@@ -222,14 +222,6 @@ def describe_keys(panel: DataFrame, columns=("stock_ticker", "date")) -> DataFra
     )
 
 
-def long_values(panel: DataFrame, cols: list[str], name: str = "column") -> DataFrame:
-    """Unpivot numeric columns into (column, value) rows, dropping missing values."""
-    long = panel.select(*[nan_to_null(c).cast("double").alias(c) for c in cols]).unpivot(
-        [], cols, name, "value"
-    )
-    return long.filter(F.col("value").isNotNull())
-
-
 def filter_date_range(df: DataFrame, col: str = "date", start=RESEARCH_START, end=RESEARCH_END) -> DataFrame:
     """Rows whose ``col`` lies in the inclusive range (pushed to the scan when ``col`` is stored)."""
     return df.filter(in_range(col, start, end))

@@ -25,11 +25,41 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 100_000
 
 
-def _band_bounds(long: DataFrame, group_cols: list[str], value: str, qs: list[float], accuracy: int):
+def _probes(qs: list[float], accuracy: int) -> list[float]:
+    """Just below and just above each quantile, by more than the sketch's error."""
     delta = 4.0 / accuracy
-    probes = []
-    for q in qs:
-        probes += [max(0.0, q - delta), min(1.0, q + delta)]
+    return [p for q in qs for p in (max(0.0, q - delta), min(1.0, q + delta))]
+
+
+def column_quantiles(wide: DataFrame, columns: list[str], qs: list[float], accuracy: int, width: int = 32) -> DataFrame:
+    """(column, quantiles): approximate quantiles of each column, without unpivoting the table.
+
+    ``width`` columns share a pass, which bounds the sketches that a task holds at once.
+    """
+    passes = []
+    for start in range(0, len(columns), width):
+        entries = [
+            F.struct(F.lit(c).alias("column"), F.percentile_approx(c, qs, accuracy).alias("quantiles"))
+            for c in columns[start : start + width]
+        ]
+        passes.append(wide.agg(F.array(*entries).alias("entries")).select(F.inline("entries")))
+    return reduce(DataFrame.unionByName, passes)
+
+
+def column_bounds(wide: DataFrame, summary: DataFrame, qs: list[float], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Bands for ``exact_quantiles`` of a wide table's columns, from their (column, count, min, max)."""
+    sketched = column_quantiles(wide, wide.columns, _probes(qs, accuracy), accuracy)
+    return summary.where("count > 0").join(sketched, "column").select(
+        "column",
+        F.col("count").alias("__n"),
+        F.col("min").alias("__min"),
+        F.col("max").alias("__max"),
+        F.col("quantiles").alias("__probe"),
+    )
+
+
+def _band_bounds(long: DataFrame, group_cols: list[str], value: str, qs: list[float], accuracy: int):
+    probes = _probes(qs, accuracy)
     return long.groupBy(*group_cols).agg(
         F.count(value).alias("__n"),
         F.min(value).alias("__min"),
@@ -92,18 +122,21 @@ def exact_quantiles(
     qs: list[float],
     names: list[str],
     accuracy: int = DEFAULT_ACCURACY,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group: ``names[i]`` is the exact q_i quantile, linear interpolation.
 
     Position q(n-1) in the sorted non-null values (0-based), as in pandas and
-    DuckDB's ``quantile_cont``.  Groups without values are absent.
+    DuckDB's ``quantile_cont``.  Groups without values are absent.  ``bounds`` replaces
+    the sketches per group where they are already known.
     """
     long = long.select(*group_cols, F.col(value).cast("double").alias(value)).filter(
         F.col(value).isNotNull() & ~F.isnan(value)
     )
     from alphaloom.session import cut_lineage
 
-    bounds = _band_bounds(long, group_cols, value, qs, accuracy)
+    if bounds is None:
+        bounds = _band_bounds(long, group_cols, value, qs, accuracy)
     # One small row per (group, quantile); checkpointed so the check below is cheap.
     first = cut_lineage(long.sparkSession, _select_ranks(long, bounds, group_cols, value, qs, use_full=False))
     if first.filter(~F.col("ok")).limit(1).count() == 0:
@@ -121,24 +154,3 @@ def exact_quantiles(
         *[F.max(F.when(F.col("qi") == i, F.col("qv"))).alias(n) for i, n in enumerate(names)]
     )
     return out
-
-
-def approx_quantiles(
-    long: DataFrame,
-    group_cols: list[str],
-    value: str,
-    qs: list[float],
-    names: list[str],
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """Approximate quantiles per group; each value's rank error is at most n / accuracy."""
-    agg = long.groupBy(*group_cols).agg(
-        F.count(value).alias("count"), F.percentile_approx(value, list(qs), accuracy).alias("__q")
-    )
-    return agg.select(
-        *group_cols, "count", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)]
-    )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -89,14 +89,15 @@ def describe_panel_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = clean_panel_wide(spark, data_dir).drop("year_month")
     cols = ["stock_exret"] + P.factor_columns(wide)
     long = wide.select(*cols).unpivot([], cols, "column", "value")
-    basic = long.groupBy("column").agg(
+    basic = cut_lineage(spark, long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    )
-    quart = Q.exact_quantiles(long, ["column"], "value", QUARTILES, ["p25", "p50", "p75"])
+    ))
+    bounds = cut_lineage(spark, Q.column_bounds(wide.select(*cols), basic, QUARTILES))
+    quart = Q.exact_quantiles(long, ["column"], "value", QUARTILES, ["p25", "p50", "p75"], bounds=bounds)
     return basic.join(quart, "column", "left").select(
         "column",
         F.col("count").cast("long"),
@@ -114,9 +115,10 @@ def approx_factor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles (rank error far below 1% of the count) and exact counts."""
     wide = clean_panel_wide(spark, data_dir).drop("year_month")
     cols = ["stock_exret"] + P.factor_columns(wide)
-    long = wide.select(*cols).unpivot([], cols, "column", "value")
-    return Q.approx_quantiles(long, ["column"], "value", QUARTILES, ["p25", "p50", "p75"]).select(
-        "column", F.col("count").cast("long"), "p25", "p50", "p75"
+    counts = wide.select(*cols).unpivot([], cols, "column", "value").groupBy("column").agg(F.count("value").alias("count"))
+    quartiles = Q.column_quantiles(wide, cols, QUARTILES, accuracy=10_000)
+    return counts.join(quartiles, "column").select(
+        "column", "count", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75"))]
     )
 
 
