@@ -69,6 +69,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more every document reads like those labelled as good than like the whole corpus."""
-    good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
-    docs = table(spark, data_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
-    return lm_scoring.cross_entropy_difference(docs)
+    good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return lm_scoring.cross_entropy_difference(table(spark, data_dir, "documents"), good)

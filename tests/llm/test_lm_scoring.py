@@ -1,6 +1,8 @@
 """Held-out texts of two made-up languages, and odd rows."""
 
+import math
 import random
+from collections import Counter
 
 from alphaloom.llm import lm_scoring
 
@@ -31,3 +33,38 @@ def test_odd_rows(spark):
     assert got[1].difference is None and got[2].n_words == 0 and got[3].difference is not None and got[None].n_words == 1
     alone = lm_scoring.cross_entropy_difference(spark.createDataFrame([(3, "a b", False)], schema)).first()
     assert alone.difference is None and alone.n_words == 2
+
+
+def plain(rows):
+    """Both losses of every text, from counts in dictionaries."""
+    words, pairs, befores = ([Counter(), Counter()] for _ in range(3))
+    for _, text, target in rows:
+        found = text.split()
+        for k in (0, 1)[: 1 + target]:
+            words[k].update(found)
+            pairs[k].update(zip([None, *found], found))
+            befores[k].update([None, *found])
+    size = [sum(w.values()) for w in words]
+    out = {}
+    for doc_id, text, _ in rows:
+        found = text.split()
+        for k, scale in ((1, 1.0), (0, size[1] / size[0])):
+            loss = 0.0
+            for before, word in zip([None, *found], found):
+                alone = (words[k][word] * scale + 0.5) / (size[1] + 0.5 * len(words[0]))
+                loss -= math.log((pairs[k][before, word] * scale + lm_scoring.PRIOR * alone) / (befores[k][before] * scale + lm_scoring.PRIOR))
+            out.setdefault(doc_id, []).append(loss / len(found))
+    return out
+
+
+def test_every_word_and_pair_has_its_own_count(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "GROUP_CHARS", 100_000)
+    rng = random.Random(3)
+    # Made-up texts with tens of thousands of distinct words.
+    rows = [(k, " ".join(f"w{int(400_000 * rng.random() ** 1.3)}" for _ in range(500)), k % 4 == 0) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean").repartition(4)
+    want = plain(rows)
+    for found in (lm_scoring.cross_entropy_difference(docs), lm_scoring.cross_entropy_difference(docs.drop("target"), docs.where("target").select("doc_id"))):
+        got = {r.doc_id: (r.target_loss, r.corpus_loss) for r in found.collect()}
+        assert got.keys() == want.keys()
+        assert all(math.isclose(a, b, rel_tol=1e-9) for k in want for a, b in zip(got[k], want[k]))
