@@ -5,6 +5,8 @@ Windows of a document that are as long as a benchmark item are embedded by a ran
 so that two texts a few edits apart mostly fall into step again and differ in few places.
 Sampled places of the embedding are hash keys; enough repetitions make near windows meet their
 item with the wanted recall.  Every meeting is then checked by the exact edit distance in words.
+The more edits, the rarer such meetings, so long items are searched for by pieces: one piece at least
+has no more than its share of the edits.  The exact check is always that of the whole item.
 
 Only windows that could match are embedded: with at most a fifth of an item's words edited, at
 least four fifths of a window's words occur in the benchmark, and the item's words that are rare
@@ -33,6 +35,8 @@ LEAST_WORDS = 8
 WALKS, SAMPLES = 6, 8
 #: Places of the embedding in one key.
 PLACES = 4
+#: Items with more words than the first number are searched for by pieces of at most the second.
+WHOLE_WORDS, PIECE_WORDS = 60, 50
 #: Shares of the benchmark's words, the rarest first, whose number in a window must suffice.
 RARE = (0.5, 1.0)
 #: Texts are searched together up to about this many characters.
@@ -42,13 +46,22 @@ ITEMS_PER_PASS = 20000
 _PAD = np.uint64(0)
 
 
+def _pieces(words: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """The pieces by which an item is searched for, each with the place of its first word."""
+    n = 1 if len(words) <= WHOLE_WORDS else math.ceil(len(words) / PIECE_WORDS)
+    bounds = [k * len(words) // n for k in range(n + 1)]
+    return [(a, words[a:b]) for a, b in zip(bounds, bounds[1:])]
+
+
 @dataclass
 class BenchmarkIndex:
-    """Benchmark items with the hash keys of their embeddings, by item length in words."""
+    """Benchmark items with the hash keys of their pieces' embeddings, by length in words."""
 
     items: list[tuple[int, np.ndarray]]
     edits: float = EDITS
-    #: By item length: sorted keys, and the item of each.
+    #: Item, place of the first word, and words of each piece.
+    pieces: list[tuple[int, int, np.ndarray]] = field(default_factory=list)
+    #: By length of the pieces: sorted keys, and the piece of each.
     tables: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
     known: np.ndarray = field(default_factory=lambda: np.zeros(1 << 22, dtype=bool))
 
@@ -59,10 +72,12 @@ class BenchmarkIndex:
         index = cls(found, edits)
         by_length = defaultdict(list)
         for k, (_, words) in enumerate(found):
-            by_length[len(words)].append(k)
+            index.pieces += [(k, first, piece) for first, piece in _pieces(words)]
             index.known[index._slots(words)] = True
+        for k, (_, _, piece) in enumerate(index.pieces):
+            by_length[len(piece)].append(k)
         for length, members in by_length.items():
-            keys = _keys(np.stack([found[k][1] for k in members]))
+            keys = _keys(np.stack([index.pieces[k][2] for k in members]))
             order = np.argsort(keys, axis=None)
             index.tables[length] = (keys.ravel()[order], np.repeat(members, keys.shape[1])[order])
         return index
@@ -73,12 +88,12 @@ class BenchmarkIndex:
     def _rare_words(self, slots: np.ndarray, share: float) -> tuple[dict[int, int], np.ndarray]:
         """That share of the benchmark's words which is rarest in these documents.
 
-        Gives the fewest such words in the items of each length, and a running count of them
+        Gives the fewest such words in the pieces of each length, and a running count of them
         along the documents, which stays level beyond their end.
         """
         fewest: dict[int, int] = {}
         often = np.bincount(slots, minlength=len(self.known))
-        used = [often[self._slots(words)] for _, words in self.items]
+        used = [often[self._slots(words)] for _, _, words in self.pieces]
         most = np.quantile(np.concatenate(used), share) if used else 0
         for seen in used:
             fewest[len(seen)] = min(fewest.get(len(seen), len(seen)), int((seen <= most).sum()))
@@ -93,7 +108,7 @@ class BenchmarkIndex:
         filters = [self._rare_words(slots, share) for share in RARE]
         out: list[list[tuple[int, int, int, int]]] = [[] for _ in range(len(texts))]
         meetings: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for length, (keys, items) in self.tables.items():
+        for length, (keys, pieces) in self.tables.items():
             if len(hashes) == 0:
                 break
             starts = None
@@ -112,8 +127,9 @@ class BenchmarkIndex:
                 rows, columns = np.nonzero(keys[np.minimum(low, len(keys) - 1)] == wanted)
                 docs = np.searchsorted(offsets, at[rows], side="right") - 1
                 for row, doc, first, key in zip(rows.tolist(), docs.tolist(), low[rows, columns].tolist(), wanted[rows, columns]):
-                    for item in set(items[first : np.searchsorted(keys, key, "right")].tolist()):
-                        meetings[doc, item].add(int(at[row]))
+                    for piece in set(pieces[first : np.searchsorted(keys, key, "right")].tolist()):
+                        item, before, _ = self.pieces[piece]
+                        meetings[doc, item].add(int(at[row]) - before)
         for (doc, item), starts in meetings.items():
             item_id, words = self.items[item]
             most, done = int(self.edits * len(words)), -1

@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from alphaloom.llm import decontamination as d
 
@@ -55,3 +57,19 @@ def test_finds_edited_items_and_leaves_clean_texts(spark):
     assert found <= expected and len(found) >= 0.97 * len(expected)
     assert d.without_leaks(docs, benchmark).count() == len(rows) - len({a for a, _ in found})
     assert d.find_leaks(docs, benchmark.limit(0)).collect() == [] == d.find_leaks(docs.limit(0), benchmark).collect()
+
+
+@pytest.mark.parametrize(("length", "least"), [(30, 0.85), (60, 0.85), (120, 0.95), (250, 0.95), (500, 0.95)])
+def test_items_of_any_length_are_found_with_all_allowed_edits(length, least):
+    rng = random.Random(length)
+    word = lambda: f"w{rng.randrange(5000)}"
+    items, texts = [], []
+    for k in range(60):
+        item = [word() for _ in range(length)]
+        edited = list(item)
+        for at in sorted(rng.sample(range(length), length // 5), reverse=True):
+            edited[at : at + 1] = rng.choice([[], [word()], [edited[at], word()]])
+        items.append((k, " ".join(item)))
+        texts.append(" ".join([word() for _ in range(40)] + edited + [word() for _ in range(40)]))
+    found = d.BenchmarkIndex.build(items).search(pd.Series(texts))
+    assert sum(k in [leak[0] for leak in leaks] for k, leaks in enumerate(found)) >= least * 60
