@@ -43,8 +43,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's target weight asks for."""
-    return mixing.take_copies(docs, mixing.mix_sources(docs))
+    """Take each document as often as its source's target weight asks for.
+
+    Documents without an id are told apart by their text and source.
+    """
+    told = docs.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text", "source")))
+    return mixing.take_copies(told, mixing.mix_sources(told)).withColumn("doc_id", F.col("own_id")).drop("own_id")
 
 
 STAGES = [

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from alphaloom.llm import mixing
 
 
@@ -36,3 +37,14 @@ def test_odd_rows(spark):
     assert mixing.mix_sources(spark.createDataFrame([], schema)).collect() == []
     rows = mixing.mix_sources(spark.createDataFrame([(1, None, None), (1, None, None), (None, "", "a")], schema)).collect()
     assert [(r.size, r.target, r.taken) for r in rows] == [(0, 0.0, 0)] * 3
+
+
+def test_documents_without_an_id_are_mixed_like_others(spark):
+    rows = [(None if k % 2 else k, f"word{k} and more", "ab"[k // 2 % 2]) for k in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    taken = {(r.source, r.unnamed): r["count"] for r in mixed.groupBy("source", F.col("doc_id").isNull().alias("unnamed")).count().collect()}
+    # Weights 1 and 2 share 800 documents of one length.
+    assert mixed.columns == ["doc_id", "text", "source", "copy"]
+    assert abs(taken["a", True] + taken["a", False] - 267) <= 2 and abs(taken["b", True] + taken["b", False] - 533) <= 2
+    assert abs(taken["a", True] - 133) <= 40 and abs(taken["b", True] - 267) <= 40
