@@ -7,11 +7,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.llm import archives, decontamination, lm_scoring, mixing, page_text, sentence_spans, shingle_join, toxicity
+from alphaloom.llm import archives, byte_network, decontamination, lm_scoring, mixing, page_text, sentence_spans, shingle_join, toxicity
 from alphaloom.session import shared_dir
 
 #: Texts that score this much or more count as toxic.
 TOXIC_SCORE = 0.3
+#: Texts that score this much or more count as good.
+GOOD_SCORE = 0.5
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +73,12 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more every document reads like those labelled as good than like the whole corpus."""
     good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     return lm_scoring.cross_entropy_difference(table(spark, data_dir, "documents"), good)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by a network over its bytes, trained on two thirds of the labels."""
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    net = byte_network.fit(docs, table(spark, data_dir, "labels").where(~apart))
+    scored = docs.select("doc_id", apart.alias("held_out"), byte_network.quality_column(F.col("text"), net).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
