@@ -23,6 +23,9 @@ LOAD = 13
 #: which, so an edit leaves the cuts elsewhere as they are.
 LONG_PARAGRAPH = 200
 CUT = r"(?<=[.!?]) (?=[A-IÀ-Ý0-4])"
+#: Pieces that are longer than ``LONG_PIECE`` even so, such as lists without sentences, are cut after some words.
+LONG_PIECE = 600
+WORD_CUT = r"(?<=[aeiouAEIOU.|!]) (?=[b-dw-zB-DW-Z])"
 #: Rounds of peeling before a part counts as stuck.
 ROUNDS = 4
 #: Times that a stuck part is built anew, each with twice the cells.
@@ -32,8 +35,11 @@ TRIES = 16
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of the paragraphs of a text; none for null and blank texts."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    pieces = F.transform(lines, lambda line: F.when(F.length(line) > LONG_PARAGRAPH, F.split(line, CUT)).otherwise(F.array(line)))
-    return F.array_distinct(F.transform(F.filter(F.flatten(pieces), lambda p: F.trim(p) != ""), lambda p: F.xxhash64(p)))
+
+    def cut(pieces: Column, longest: int, at: str) -> Column:
+        return F.flatten(F.transform(pieces, lambda p: F.when(F.length(p) > longest, F.split(p, at)).otherwise(F.array(p))))
+
+    return F.array_distinct(F.transform(F.filter(cut(cut(lines, LONG_PARAGRAPH, CUT), LONG_PIECE, WORD_CUT), lambda p: F.trim(p) != ""), lambda p: F.xxhash64(p)))
 
 
 def _given(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -66,9 +72,9 @@ def sketch(digests: Column) -> Column:
     return _given(marked, fill)
 
 
-def fingerprint(digests: Column) -> Column:
+def fingerprint(cells: Column) -> Column:
     """The sketch of all paragraphs in one part, as text.  Equal texts have equal fingerprints."""
-    return F.array_join(F.transform(sketch(digests), lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["digest"]))), "-")
+    return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["digest"]))), "-")
 
 
 def _subtract(left: Column, right: Column) -> Column:
@@ -131,15 +137,23 @@ def _recover(left: Column, right: Column) -> Column:
 
 
 def differing_digests(left: Column, right: Column) -> Column:
-    """Digests that only one of two texts has, recovered from the difference of their sketches."""
-    return _given(F.struct(left.alias("left"), right.alias("right")), lambda both: _recover(both["left"], both["right"]))
+    """Digests that only one of two texts has, recovered from the difference of their sketches.
 
+    Each text is a struct of its ``digests`` and their sketch, ``cells``.  Where the two sketches
+    hold too many differences to be peeled, larger ones are built from the digests.
+    """
 
-def likeness(left: Column, right: Column) -> Column:
-    """Share of common paragraphs among all paragraphs of two texts; 1 when both have none."""
+    def recovered(both: Column) -> Column:
+        a, b = both["left"], both["right"]
+        return _given(_peel(_subtract(a["cells"], b["cells"])), lambda d: F.when(d.isNotNull(), d).otherwise(_recover(a["digests"], b["digests"])))
 
-    def share(both: Column) -> Column:
-        total = F.size(both["left"]) + F.size(both["right"])
-        return _given(F.size(_recover(both["left"], both["right"])), lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))
+    return _given(F.struct(left.alias("left"), right.alias("right")), recovered)
 
-    return _given(F.struct(left.alias("left"), right.alias("right")), share)
+
+def likeness(left: Column, right: Column) -> Column:
+    """Share of common paragraphs among all paragraphs of two texts; 1 when both have none.
+
+    Each text is a struct as in ``differing_digests``.
+    """
+    total = F.size(left["digests"]) + F.size(right["digests"])
+    return _given(F.size(differing_digests(left, right)), lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))

@@ -15,21 +15,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.llm.words import hash_spans, mix, word_spans
+from alphaloom.llm.words import hash_runs, hash_spans, text_slices, word_spans
 
 #: Consecutive sentences in a span.
 SPAN = 3
 #: A span with fewer words than this says too little to count as a repeated passage.
 LEAST_WORDS = 8
+#: So many words in a row without an end of a sentence hold an end that the words themselves choose.
+LONGEST = 8
+#: Words that a span needs when it has such an end.
+PASSAGE_WORDS = 24
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
-_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+
+
+def _chosen_ends(words: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Ends inside long sentences: the last of the least hashes of every run of ``LONGEST`` words without an end."""
+    chosen = np.zeros(len(words), dtype=bool)
+    if len(words) >= LONGEST:
+        ends = np.concatenate([[0], np.cumsum(last)])
+        runs = np.flatnonzero(ends[LONGEST:] == ends[:-LONGEST])
+        windows = np.lib.stride_tricks.sliding_window_view(words[::-1], LONGEST)[len(words) - LONGEST - runs]
+        chosen[runs + LONGEST - 1 - windows.argmin(axis=1)] = True
+    return chosen
 
 
 def _spans(texts: list[str | None], width: int, least_words: int) -> tuple[np.ndarray, ...]:
-    """Hash, text number and sentence number of each span, and what is needed to cut sentences.
+    """Hash, text number, sentence number and length of each span, and what is needed to cut sentences.
 
-    A sentence ends at a word that ends in ``.``, ``!`` or ``?``, and at every line end.
-    Returns (hashes, owners, numbers, sentence starts, first sentence of each text); sentence
+    A sentence ends at a word that ends in ``.``, ``!`` or ``?``, and at every line end.  Long sentences
+    also end at the word of least hash among any ``LONGEST`` words in a row, so a passage that is shared
+    falls into the same sentences in every text, wherever it begins.  A span over such an end goes on
+    until it has ``PASSAGE_WORDS`` words, so that one repeated sentence is no passage.
+    Returns (hashes, owners, numbers, lengths, sentence starts, first sentence of each text); sentence
     starts are byte offsets into the joined UTF-8 texts.
     """
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
@@ -38,28 +55,30 @@ def _spans(texts: list[str | None], width: int, least_words: int) -> tuple[np.nd
     starts, ends = word_spans(data)
     nothing = np.empty(0, dtype=np.int64)
     if not len(starts):
-        return nothing.astype(np.uint64), nothing, nothing, nothing, np.zeros(len(parts) + 1, dtype=np.int64)
+        return nothing.astype(np.uint64), nothing, nothing, nothing, nothing, np.zeros(len(parts) + 1, dtype=np.int64)
     lines = np.concatenate([[0], np.cumsum(data == 10)])
     last = _ENDS[data[ends - 1]]
     last[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
-    first = np.flatnonzero(np.concatenate([[True], last[:-1]]))
+    last[-1] = True
     words = hash_spans(data, starts, ends)
-    lengths = np.diff(np.append(first, len(words)))
-    place = np.arange(len(words)) - np.repeat(first, lengths)
-    powers = np.multiply.accumulate(np.full(int(lengths.max()), _FACTOR, dtype=np.uint64))
-    sentences = mix(np.add.reduceat(words * powers[place], first) + lengths.astype(np.uint64))
+    chosen = _chosen_ends(words, last)
+    last |= chosen
+    first = np.flatnonzero(np.concatenate([[True], last[:-1]]))
     at = starts[first]
     owner = np.searchsorted(begins, at, side="right") - 1
-    n = len(sentences) - width + 1
     offsets = np.searchsorted(at, begins)
+    n = len(first) - width + 1
     if n < 1:
-        return nothing.astype(np.uint64), nothing, nothing, at, offsets
-    value, count = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.int64)
-    for k in range(width):
-        value = value * _FACTOR + sentences[k : k + n]
-        count += lengths[k : k + n]
-    whole = np.flatnonzero((owner[:n] == owner[width - 1 :]) & (count >= least_words))
-    return mix(value[whole]), owner[whole], whole - offsets[owner[whole]], at, offsets
+        return nothing.astype(np.uint64), nothing, nothing, nothing, at, offsets
+    bounds = np.append(first, len(words))
+    chosen_before = np.concatenate([[0], np.cumsum(chosen[bounds[1:] - 1])])
+    run = np.arange(n) + width
+    short = chosen_before[run] > chosen_before[:n]
+    run[short] = np.maximum(run[short], np.searchsorted(bounds, bounds[:n][short] + PASSAGE_WORDS))
+    whole = np.flatnonzero((run <= len(first)) & (bounds[np.minimum(run, len(first))] - bounds[:n] >= least_words))
+    whole = whole[owner[whole] == owner[run[whole] - 1]]
+    hashes = hash_runs(words, bounds[whole], bounds[run[whole]])
+    return hashes, owner[whole], whole - offsets[owner[whole]], run[whole] - whole, at, offsets
 
 
 def sentence_spans(docs: DataFrame, width: int = SPAN, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -70,9 +89,8 @@ def sentence_spans(docs: DataFrame, width: int = SPAN, least_words: int = LEAST_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                hashes, owners, numbers, _, _ = _spans(batch.column(1).to_pylist(), width, least_words)
+            for batch in text_slices(whole, 1):
+                hashes, owners, numbers, _, _, _ = _spans(batch.column(1).to_pylist(), width, least_words)
                 order = np.lexsort((numbers, hashes, owners))
                 again = np.zeros(len(hashes), dtype=bool)
                 again[order[1:]] = (hashes[order][1:] == hashes[order][:-1]) & (owners[order][1:] == owners[order][:-1])
@@ -88,9 +106,9 @@ def cut_sentences(text: str, cuts: list[tuple[int, int]], width: int, least_word
 
     A span that is not in this text is passed over: it belongs to another text of the same id.
     """
-    hashes, _, numbers, starts, _ = _spans([text], width, least_words)
-    found = dict(zip(numbers.tolist(), hashes.view(np.int64).tolist()))
-    covered = {k for number, span in cuts if found.get(number) == span for k in range(number, number + width)}
+    hashes, _, numbers, lengths, starts, _ = _spans([text], width, least_words)
+    found = dict(zip(zip(numbers.tolist(), hashes.view(np.int64).tolist()), lengths.tolist()))
+    covered = {k for cut in cuts for k in range(cut[0], cut[0] + found.get(cut, 0))}
     if not covered:
         return text
     data = text.encode("utf-8", "surrogatepass")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.llm.components import connected_components
 from alphaloom.llm.signature_tree import bitmaps, groups_in_order, linked_forest
-from alphaloom.llm.words import mix, shingle_hashes, text_word_hashes
+from alphaloom.llm.words import mix, shingle_hashes, text_slices, text_word_hashes
 from alphaloom.session import cut_lineage
 
 #: Keys per document.  A pair at the threshold t shares none of k keys with a chance of
@@ -46,8 +46,7 @@ def _class_of(shingles: np.ndarray) -> int:
 def _profiles(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for batch in text_slices(whole, 1):
                 hashes, offsets = text_word_hashes(batch.column(1).to_pylist())
                 sets = [np.unique(shingle_hashes(hashes[a:b], width)) for a, b in zip(offsets[:-1], offsets[1:])]
                 sketches = [s[:SKETCH] for s in sets]

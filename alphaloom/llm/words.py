@@ -8,9 +8,11 @@ in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -62,6 +64,27 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(value + (ends - starts).astype(np.uint64))
 
 
+def hash_runs(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of runs of word hashes, taken like those of byte spans."""
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _powers(_BASE, len(words)), out=total[1:])
+    value = (total[ends] - total[starts]) * _powers(pow(_BASE, -1, 1 << 64), len(words) + 1)[starts]
+    return mix(value + (ends - starts).astype(np.uint64))
+
+
+def text_slices(batch: pa.RecordBatch, column: int, most: int = _PIECE) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices whose texts in ``column`` have at most ``most`` bytes together.
+
+    A longer text is a slice of its own.
+    """
+    ends = np.cumsum(np.concatenate([[0], pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False) + 1]))
+    first = 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, side="right")) - 1)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def text_word_hashes(texts: Iterable[str | None], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts in one array, and the offsets at which each text's words begin.
 

@@ -16,7 +16,9 @@ def test_differences_and_likeness(spark):
         rows.append(("\n".join(left), "\n".join(right)))
     texts = spark.createDataFrame(rows, "a string, b string")
     both = texts.select("a", "b", fingerprints.paragraph_digests(F.col("a")).alias("x"), fingerprints.paragraph_digests(F.col("b")).alias("y"))
-    both = both.select("*", fingerprints.differing_digests(F.col("x"), F.col("y")).alias("d"), fingerprints.likeness(F.col("x"), F.col("y")).alias("like"), fingerprints.fingerprint(F.col("x")).alias("f"), fingerprints.fingerprint(F.col("y")).alias("g"))
+    left, right = (F.struct(F.col(c).alias("digests"), fingerprints.sketch(F.col(c)).alias("cells")) for c in "xy")
+    both = both.select("*", left.alias("l"), right.alias("r"))
+    both = both.select("*", fingerprints.differing_digests(F.col("l"), F.col("r")).alias("d"), fingerprints.likeness(F.col("l"), F.col("r")).alias("like"), fingerprints.fingerprint(F.col("l.cells")).alias("f"), fingerprints.fingerprint(F.col("r.cells")).alias("g"))
     for r in both.collect():
         x, y = set(r.x), set(r.y)
         assert sorted(r.d) == sorted(x ^ y)

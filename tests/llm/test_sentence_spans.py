@@ -50,3 +50,35 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, sentence_spans.remove_repeated_spans(docs).collect()), key=str)
     assert got == sorted([(1, text, 0), (1, text, 0), (None, "", 2), (None, None, 0), (3, "", 0), (4, "\n . \n", 0)], key=str)
     assert sentence_spans.remove_repeated_spans(docs.limit(0)).collect() == []
+
+
+def test_passages_without_whole_sentences(spark):
+    """Shared stretches of 50 made-up words inside longer sentences lose most of their words in the later text."""
+    rng = random.Random(9)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(n)]
+
+    rows, passages = [], []
+    for k in range(0, 60, 2):
+        passage = words(50)
+        passages.append(passage)
+        for doc_id in (k, k + 1):
+            rows.append((doc_id, " ".join(words(rng.randrange(1, 40)) + passage + words(rng.randrange(1, 40)))))
+    long_sentence = " ".join(words(60)).capitalize() + "."
+    rows += [(100, "Short one here. " + long_sentence), (101, long_sentence + " Another end.")]
+    got = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = dict(rows)
+    for k, passage in enumerate(passages):
+        assert got[2 * k] == texts[2 * k]
+        left = set(got[2 * k + 1].split())
+        assert sum(w in left for w in passage) <= 25
+        assert all(w in left for w in texts[2 * k + 1].split() if w not in passage)
+    assert got[100] == texts[100] and len(got[101].split()) <= 25
+
+
+def test_batches_do_not_change_sentences():
+    texts = ["one two three four five six seven eight nine ten eleven twelve thirteen", "a b c d e f g h i j k l m n o p", "x"]
+    together = sentence_spans._spans(texts, 1, 1)
+    alone = [sentence_spans._spans([t], 1, 1) for t in texts]
+    assert together[0].tolist() == [h for a in alone for h in a[0].tolist()]
