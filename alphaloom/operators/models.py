@@ -431,6 +431,37 @@ def cross_validate(grams: SegmentGrams, positions: list[int], specs=DEFAULT_SPEC
     return CrossValidation(scores, fits, best, fold_fits)
 
 
+def removal_losses(grams: SegmentGrams, alpha: float = 0.1, n_splits: int = 5) -> list[tuple[str, float | None, float | None]]:
+    """What ridge loses on unseen months when one feature is left out: (feature, mean R^2 without it, loss in R^2).
+
+    Leaving feature j out of a ridge fit moves the other coefficients along column j of the inverse
+    of its normal matrix, until its own is zero.  So one inverse for each fold gives all refits exactly.
+    Features without any value are left out; both figures are None when a test segment has no spread.
+    """
+    p, spec = grams.p, ModelSpec("ridge", "ridge", alpha)
+    yi, one = 2 * p, 2 * p + 1
+    whole, without = [], []
+    for fold in range(n_splits):
+        train, test = grams.total(range(fold + 1)), grams.total([fold + 1])
+        n, n_present, m, scale = _moments(train, p)
+        used = np.flatnonzero(n_present > 0)
+        z = _feature_map(p, n_present > 0, m, scale)
+        centred = np.zeros(2 * p + 2)
+        centred[[yi, one]] = 1.0, -train[yi, one] / n
+        inverse = np.linalg.inv(z @ train @ z.T / n + spec.penalties(int(round(n)))[1] * np.eye(used.size))
+        coef = inverse @ (z @ train @ centred / n)
+        fits = np.repeat(coef[:, None], p + 1, axis=1)
+        fits[:, used] -= inverse * (coef / np.diag(inverse))
+        residual = centred[:, None] - z.T @ fits
+        sst = test[yi, yi] - test[yi, one] ** 2 / test[one, one]
+        r2 = 1.0 - np.einsum("ij,ij->j", residual, test @ residual) / sst if sst > 0 else np.full(p + 1, np.nan)
+        whole.append(r2[p])
+        without.append(r2[:p])
+    total, single = np.mean(whole), np.mean(without, axis=0)
+    present = _moments(grams.total(), p)[1] > 0
+    return [(f, *((None, None) if np.isnan(total) else (float(r), float(total - r)))) for f, r, kept in zip(grams.features, single, present) if kept]
+
+
 MODEL_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),

@@ -165,6 +165,13 @@ def top_tickers(frame: DataFrame, model: DataFrame, n: int = 100) -> DataFrame:
     return top.select("stock_ticker", "mean_predicted_return", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def feature_removal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much mean cross-validated R^2 the ridge model loses without each feature."""
+    frame, features, _ = _frame(spark, data_dir)
+    grams = M.segment_grams(frame, features, M.fold_segments(frame))
+    return spark.createDataFrame(M.removal_losses(grams), "feature string, mean_r2_without double, r2_loss double")
+
+
 def top_predicted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 tickers by mean predicted return; the list is written as a table."""
     frame, _, _ = _frame(spark, data_dir)

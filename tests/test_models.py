@@ -155,3 +155,25 @@ def test_equal_predictions_rank_by_ticker(spark):
 def test_unconverged_descent_is_an_error():
     with pytest.raises(RuntimeError):
         M._coordinate_descent(np.array([[1.0, 0.9], [0.9, 1.0]]), np.array([1.0, 0.5]), 0.0, 0.0, max_sweeps=1)
+
+
+def test_removal_losses_equal_refits(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(140, 5))
+    x[rng.random(x.shape) < 0.2] = np.nan
+    x[:, 3] = 2.0
+    x[:60, 4] = np.nan
+    y = np.nan_to_num(x[:, 0]) + 0.3 * np.nan_to_num(x[:, 1]) + rng.normal(scale=0.2, size=140)
+    frame, cols = _frame(spark, x, y)
+    grams = M.segment_grams(frame, cols, M.fold_segments(frame))
+    ridge = [s for s in M.DEFAULT_SPECS if s.kind == "ridge"]
+
+    def mean_r2(g):
+        return M.cross_validate(g, list(range(g.p)), ridge).scores[0][5]
+
+    found = {f: (r, loss) for f, r, loss in M.removal_losses(grams)}
+    assert found.keys() == set(cols)
+    for f in cols:
+        r = mean_r2(grams.without(f))
+        assert found[f] == pytest.approx((r, mean_r2(grams) - r), abs=1e-9)
+    assert found["f0"][1] > 0.3 and found["f3"][1] == pytest.approx(0, abs=1e-12)
