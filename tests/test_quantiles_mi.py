@@ -43,11 +43,41 @@ def _ksg_loop(x, y, k=3):
     return dg(np.array([n]))[0] + dg(np.array([k]))[0] - np.mean(dg(nx + 1) + dg(ny + 1))
 
 
-def test_ksg_matches_loop():
+def _panel(spark, columns):
+    names = list(columns)
+    rows = [(i, i, "T", *(float(columns[c][i]) for c in names)) for i in range(len(columns[names[0]]))]
+    return spark.createDataFrame(rows, "permno long, date long, stock_ticker string, " + ", ".join(f"{c} double" for c in names))
+
+
+def test_scores_match_loop_for_any_ranges(spark):
     rng = np.random.default_rng(2)
-    x = rng.normal(size=120)
-    y = x + rng.normal(scale=0.5, size=120)
-    assert MI.ksg_mi(x, y) == pytest.approx(_ksg_loop(x, y), abs=1e-12)
+    y = rng.standard_t(3, size=260)
+    y = y / y.std()
+    columns = {"stock_exret": y, "close": y + rng.normal(scale=0.5, size=260), "tails": rng.standard_t(1.5, size=260), "free": rng.normal(size=260)}
+    df = _panel(spark, columns)
+    expected = {c: max(0.0, _ksg_loop(columns[c], y)) for c in ("close", "tails", "free")}
+    for range_rows in (1000, 90, 30):
+        scores = {r.factor: r.mi for r in MI.mutual_information(df, list(expected), range_rows=range_rows).collect()}
+        assert scores == pytest.approx(expected, abs=1e-9)
+
+
+def test_ties_do_not_depend_on_ranges(spark):
+    rng = np.random.default_rng(4)
+    n = 900
+    y = rng.normal(size=n)
+    mostly_imputed = np.where(rng.random(n) < 0.7, 0.0, y + rng.normal(size=n))
+    df = _panel(spark, {"stock_exret": y, "imputed": mostly_imputed, "steps": np.round(y), "constant": np.zeros(n)})
+    one, many = ({r.factor: r.mi for r in MI.mutual_information(df, ["imputed", "steps", "constant"], range_rows=m).collect()} for m in (n, 200))
+    assert one == pytest.approx(many, abs=1e-9)
+    assert one["steps"] > one["imputed"] > 0.01 and one["constant"] == pytest.approx(0, abs=1e-9)
+
+
+def test_nearest_matches_all_pairs():
+    rng = np.random.default_rng(6)
+    points = np.column_stack([np.round(rng.normal(size=700) * (rng.random(700) < 0.4), 1), rng.normal(size=700)])
+    d = np.abs(points[:, None] - points[None]).max(axis=2)
+    np.fill_diagonal(d, np.inf)
+    assert np.array_equal(MI.nearest(points, points, np.arange(700), 3), np.sort(d, axis=1)[:, :3])
 
 
 def test_planted_factor_ranks_first(spark):
@@ -58,5 +88,5 @@ def test_planted_factor_ranks_first(spark):
     y = signal + rng.normal(scale=0.3, size=n)
     rows = [(i, i, "T", float(y[i]), float(signal[i]), float(noise[i])) for i in range(n)]
     df = spark.createDataFrame(rows, "permno long, date long, stock_ticker string, stock_exret double, planted double, noise double")
-    scores = {r.factor: r.mi for r in MI.mutual_information(df, ["planted", "noise"], block_size=500).collect()}
+    scores = {r.factor: r.mi for r in MI.mutual_information(df, ["planted", "noise"], range_rows=500).collect()}
     assert scores["planted"] > 0.5 > scores["noise"]
