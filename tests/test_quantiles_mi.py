@@ -77,7 +77,10 @@ def test_nearest_matches_all_pairs():
     points = np.column_stack([np.round(rng.normal(size=700) * (rng.random(700) < 0.4), 1), rng.normal(size=700)])
     d = np.abs(points[:, None] - points[None]).max(axis=2)
     np.fill_diagonal(d, np.inf)
-    assert np.array_equal(MI.nearest(points, points, np.arange(700), 3), np.sort(d, axis=1)[:, :3])
+    expected = np.sort(d, axis=1)[:, :3]
+    assert np.array_equal(MI.nearest(points, points, np.arange(700), 3), expected)
+    assert np.array_equal(MI.nearest_to_each(points, 3), expected)
+    assert np.array_equal(MI.nearest_to_each(points[:5], 3), np.sort(d[:5, :5], axis=1)[:, :3])
 
 
 def test_planted_factor_ranks_first(spark):
