@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 FIT_ROWS = 30000
 #: Entries in the lexicon, at most: those that tell most.
 MOST_ENTRIES = 3000
+#: Entries that a task counts before it hands them on.
+HELD_ENTRIES = 200_000
 #: Lengths of the word beginnings that may become entries.
 STEMS = (4, 5, 6)
 #: Harmless phrases that contain words of abuse.
@@ -111,10 +113,19 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_rows: int = FIT_ROWS)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean = Counter({"": 0}), Counter()
+
+        def counts() -> pd.DataFrame:
+            keys = list({*toxic, *clean})
+            return pd.DataFrame({"entry": keys, "toxic": [toxic[k] for k in keys], "clean": [clean[k] for k in keys]})
+
         for frame in frames:
             for text, label in zip(frame["text"], frame["toxic"]):
                 (toxic if label else clean).update(_entries(text) | {""})
-        yield pd.DataFrame({"entry": (keys := list({*toxic, *clean})), "toxic": [toxic[k] for k in keys], "clean": [clean[k] for k in keys]})
+                if len(toxic) + len(clean) > HELD_ENTRIES:
+                    yield counts()
+                    toxic.clear()
+                    clean.clear()
+        yield counts()
 
     counted = rows.mapInPandas(count, "entry string, toxic long, clean long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     totals = counted.where("entry = ''").first()
