@@ -17,8 +17,9 @@ def as_col(c: str | Column) -> Column:
 
 
 def parse_yyyymmdd(c: str | Column) -> Column:
-    """A ``yyyyMMdd`` integer (or string) as a DATE; null when it is not a calendar date."""
-    return F.try_to_date(as_col(c).cast("string"), "yyyyMMdd")
+    """A ``yyyyMMdd`` integer or string, or ISO text, as a DATE; null when it is not a calendar date."""
+    text = as_col(c).cast("string")
+    return F.coalesce(F.try_to_date(text, "yyyyMMdd"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def in_range(c: str | Column, start=RESEARCH_START, end=RESEARCH_END) -> Column:

@@ -88,13 +88,15 @@ def portfolio_returns(holdings: DataFrame, by: list[str] | None = None) -> DataF
     )
 
 
-def align_market(returns: DataFrame, market: DataFrame, how: str = "inner") -> DataFrame:
+def align_market(returns: DataFrame, market: DataFrame, how: str = "inner", subtract_rf: bool = True) -> DataFrame:
     """Join the market series on date and form returns over the risk-free rate.
 
+    With ``subtract_rf`` false, the portfolio's returns count as excess returns already and stay as they are.
     The market series has one row per month, so it is broadcast after a size check.
     """
     m = broadcast_if_small(market.select("date", "rf", "sp_ret"))
     joined = returns.join(m, "date", how)
-    return joined.withColumn("excess", F.col("portfolio_return") - F.col("rf")).withColumn(
+    excess = F.col("portfolio_return") - F.col("rf") if subtract_rf else F.col("portfolio_return")
+    return joined.withColumn("excess", excess).withColumn(
         "market_excess", F.col("sp_ret") - F.col("rf")
     )

@@ -110,6 +110,8 @@ def panel_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Stru
         found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
         names = list(found)
     keys = {f.name: f for f in PANEL_KEYS.fields}
+    if fmt == "csv":  # text files may hold dates as yyyyMMdd or as ISO text
+        keys["date"] = T.StructField("date", T.StringType())
     fields = []
     for name in names:
         if name in keys:

@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from alphaloom import sources
+from alphaloom.functions.dates import parse_yyyymmdd
 from alphaloom.operators import features as FT
 from alphaloom.operators import panel as P
 from alphaloom.plans import panel_jobs
@@ -102,3 +104,11 @@ def test_regression_metrics_and_model_table(spark, tmp_path):
     model = spark.createDataFrame([("lasso", "f", 1, 0.5, 2.0, 0.1, 0.01)], M.MODEL_TABLE_SCHEMA)
     M.save_model(model, str(tmp_path / "m"))
     assert M.load_model(spark, str(tmp_path / "m")).first().coef == pytest.approx(0.1)
+
+
+def test_csv_panel_with_iso_dates(spark, tmp_path):
+    path = tmp_path / "panel.csv"
+    path.write_text("date,stock_ticker,permno,stock_exret,be_me\n2001-01-31,AAA,1,0.5,1.5\n20010228,AAA,1,0.25,\n2001-02-30,AAA,1,0.1,2\n")
+    panel = sources.read_panel(spark, str(path), "csv")
+    found = panel.select(parse_yyyymmdd("date").alias("date"), "stock_exret", "be_me").collect()
+    assert [tuple(r) for r in found] == [(dt.date(2001, 1, 31), 0.5, 1.5), (dt.date(2001, 2, 28), 0.25, None), (None, 0.1, 2.0)]

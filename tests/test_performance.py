@@ -84,3 +84,11 @@ def test_legs_never_overlap_and_sum_to_zero(spark):
         assert len({(r.stock_ticker, r.permno) for r in rs}) == len(rs)
     ret = {r.date: r for r in PF.portfolio_returns(PF.long_short(df, "s", n=50, by=["date"])).collect()}
     assert ret[D[2]].n_missing == 1
+
+
+def test_excess_returns_with_and_without_the_risk_free_rate(spark):
+    returns = spark.createDataFrame([(dt.date(2001, 1, 31), 0.05)], "date date, portfolio_return double")
+    market = spark.createDataFrame([(dt.date(2001, 1, 31), 0.01, 0.03)], "date date, rf double, sp_ret double")
+    both = [PF.align_market(returns, market, subtract_rf=s).first() for s in (True, False)]
+    assert [r.excess for r in both] == pytest.approx([0.04, 0.05])
+    assert [r.market_excess for r in both] == pytest.approx([0.02, 0.02])
