@@ -67,6 +67,38 @@ def with_coefficient_summary(coefficients: DataFrame) -> DataFrame:
     )
 
 
+def factor_exposures(panel: DataFrame, holdings: DataFrame, factors: list[str]) -> DataFrame:
+    """Weighted sum of the holdings' standardised factor values, per date and factor.
+
+    A security's value on a date is the mean of its different values there; it is
+    standardised over all securities of the date.  A missing value, or a factor that is the
+    same for all, counts as 0; ``n_missing`` tells how many holdings lack a value.  The panel
+    moves once, with all factors of a row in one array; only sums per date are unpivoted.
+    """
+    rows = panel.select("permno", "date", F.array(*[F.col(f).cast("double") for f in factors]).alias("v"))
+
+    def own_value(i):
+        known = F.array_distinct(F.filter(F.transform("versions", lambda v: v[i]), lambda x: x.isNotNull()))
+        return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda a, x: a + x) / F.size(known))
+
+    positions = F.sequence(F.lit(0), F.lit(len(factors) - 1))
+    securities = rows.groupBy("date", "permno").agg(F.collect_set("v").alias("versions")).select(
+        "date", "permno", F.when(F.size("versions") == 1, F.col("versions")[0]).otherwise(F.transform(positions, own_value)).alias("v")
+    )
+    spread = securities.select("date", F.posexplode("v").alias("i", "x")).groupBy("date", "i").agg(
+        F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"), F.min("x").alias("low"), F.max("x").alias("high")
+    )
+    held = holdings.groupBy("date", "permno").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    values = held.join(securities, ["date", "permno"]).select("date", "weight", "n", F.posexplode("v").alias("i", "x"))
+    varies = F.col("high") - F.col("low") > NOISE * F.greatest(F.abs("high"), F.abs("low"))
+    z = F.when(F.col("x").isNotNull() & varies, (F.col("x") - F.col("mean")) / F.col("sd")).otherwise(0.0)
+    exposures = values.join(spread, ["date", "i"]).groupBy("date", "i").agg(
+        F.sum(F.col("weight") * z).alias("exposure"), F.sum(F.when(F.col("x").isNull(), F.col("n")).otherwise(0)).alias("n_missing")
+    )
+    names = F.array(*[F.lit(f) for f in factors])
+    return exposures.select("date", names[F.col("i")].alias("factor"), "exposure", "n_missing")
+
+
 def _pair_sums(mean: np.ndarray, scale: np.ndarray, chunk: int):
     """Per partition: sums of z, z^2, 1 and z z' over the rows where both of a pair are present."""
 

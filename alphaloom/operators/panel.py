@@ -277,3 +277,31 @@ def sort_panel(df: DataFrame, keys=("year_month", "stock_ticker"), limit: int |
     """Order by the keys (a distributed range sort); ``limit`` previews the first rows."""
     out = df.orderBy(*keys)
     return out.limit(limit) if limit else out
+
+
+def ticker_conflicts(panel: DataFrame) -> DataFrame:
+    """(permno, date) keys on which a security carries several tickers."""
+    tickers = panel.groupBy("permno", "date").agg(F.min("stock_ticker").alias("low"), F.max("stock_ticker").alias("high"))
+    return tickers.where("low <> high").select("permno", "date")
+
+
+def ticker_spells(panel: DataFrame) -> DataFrame:
+    """Runs of dates on which a security carries one ticker, and how many securities ever carry that ticker.
+
+    Dates with several tickers for the security are left out; repeated rows change nothing.
+    A window holds one security's months.
+    """
+    dates = panel.groupBy("permno", "date").agg(F.min("stock_ticker").alias("stock_ticker"), F.max("stock_ticker").alias("high"))
+    dates = dates.where("stock_ticker = high").drop("high")
+    own = Window.partitionBy("permno").orderBy("date")
+    starts = F.coalesce((F.lag("stock_ticker").over(own) != F.col("stock_ticker")).cast("int"), F.lit(1))
+    spells = (
+        dates.withColumn("starts", starts)
+        .withColumn("spell", F.sum("starts").over(own))
+        .groupBy("permno", "spell", "stock_ticker")
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("n_dates"))
+    )
+    carriers = spells.groupBy("stock_ticker").agg(F.countDistinct("permno").alias("n_securities"))
+    return spells.join(carriers, "stock_ticker").select(
+        "permno", "stock_ticker", "first_date", "last_date", "n_dates", "n_securities"
+    )

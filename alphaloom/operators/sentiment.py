@@ -56,15 +56,20 @@ def attach_month(panel: DataFrame, events: DataFrame) -> DataFrame:
     ).drop("__n", "__s")
 
 
+def monthly_returns(panel: DataFrame) -> DataFrame:
+    """Mean return of each upper-cased ticker in each month; months without a return are absent."""
+    return panel.where("stock_exret is not null").groupBy(F.upper("stock_ticker").alias("ticker"), "year_month").agg(
+        F.avg("stock_exret").alias("month_return")
+    )
+
+
 def event_study(panel: DataFrame, events: DataFrame, months: int = 3, noise: float = 1e-12) -> DataFrame:
     """Mean return in each month around the events, by form type and tone.
 
     A ticker's return in a month is the mean of its rows' returns.  An event without a
     return in a month does not count there; several events in one month each count.
     """
-    returns = panel.where("stock_exret is not null").groupBy(F.upper("stock_ticker").alias("ticker"), "year_month").agg(
-        F.avg("stock_exret").alias("month_return")
-    )
+    returns = monthly_returns(panel)
     tone = F.when(F.col("sentiment") > noise, "positive").when(F.col("sentiment") < -noise, "negative").otherwise("neutral")
     around = events.select(
         F.upper("stock_ticker").alias("ticker"),

@@ -157,6 +157,36 @@ class OnnxToneScorer:
         return np.asarray(logits, dtype=np.float64)[:, self.order]
 
 
+class PieceToneScorer:
+    """A small pretrained classifier over word pieces, supplied as two tables.
+
+    A text is cut into pieces (longest match first, lower case, markers at both ends, at most
+    ``max_tokens``).  The mean of the pieces' vectors passes one layer of tanh units, whose
+    weighted sum gives the logits for negative, positive and neutral.
+    """
+
+    def __init__(self, pieces: list, vectors: list, biases: list, input_weights: list, output_weights: list, max_tokens: int = MAX_WORDS):
+        from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+        self.vectors = np.array(vectors)
+        self.biases = np.array(biases)
+        self.input_weights = np.array(input_weights)
+        self.output_weights = np.array(output_weights)
+        self.most_pieces = max_tokens - 2
+        vocabulary = {piece: i for i, piece in enumerate(pieces)}
+        self.start, self.end = vocabulary["[CLS]"], vocabulary["[SEP]"]
+        self.tokenizer = Tokenizer(models.WordPiece(vocabulary, unk_token="[UNK]"))
+        self.tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        # Every word gives a piece or more, so later words cannot be among the first pieces.
+        heads = [" ".join((t or "").split(None, self.most_pieces)[: self.most_pieces]) for t in texts]
+        found = [[self.start, *e.ids[: self.most_pieces], self.end] for e in self.tokenizer.encode_batch(heads)]
+        means = np.array([self.vectors[ids].mean(axis=0) for ids in found])
+        return np.tanh(means @ self.input_weights.T + self.biases) @ self.output_weights
+
+
 def classify_texts(texts: DataFrame, make_scorer, batch_size: int = 32) -> DataFrame:
     """Class logits per text from a scorer built once per task, fed in batches.
 

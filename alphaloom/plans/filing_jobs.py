@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom import sources
+from alphaloom.functions.numeric import softmax_difference
 from alphaloom.functions.text import strip_ws
 from alphaloom.operators import filings as FL
 from alphaloom.operators import panel as P
 from alphaloom.operators import sentiment as S
 from alphaloom.operators import text as TX
-from alphaloom.operators.text import LexiconBatchScorer, OnnxToneScorer
+from alphaloom.operators.text import OnnxToneScorer, PieceToneScorer
 from alphaloom.plans import inputs
 from alphaloom.plans.panel_jobs import clean_panel_wide
 from alphaloom.session import job_dir
@@ -120,38 +122,41 @@ TONE_TOKENIZER_CONF = "alphaloom.tone.tokenizer"
 
 
 def _scorer_factory(spark: SparkSession, data_dir: str):
-    """The supplied classifier named by the session settings, else the lexicon scorer."""
+    """The classifier named by the session settings, else the one supplied as tables."""
     model = spark.conf.get(TONE_MODEL_CONF, None)
     tokenizer = spark.conf.get(TONE_TOKENIZER_CONF, None)
     if model and tokenizer:
-        return _bind(OnnxToneScorer, model, tokenizer)
-    log.warning("no pretrained tone model configured (%s); using the lexicon scorer", TONE_MODEL_CONF)
-    pos, neg = TX.lexicon_arrays(inputs.tone_lexicon(spark, data_dir))
-    return _bind(LexiconBatchScorer, pos, neg)
-
-
-def _bind(cls, *args):
-    """A picklable zero-argument factory (closures over module objects do not ship)."""
-    import functools
-
-    return functools.partial(cls, *args)
+        return partial(OnnxToneScorer, model, tokenizer)
+    pieces = inputs.tone_model_pieces(spark, data_dir).orderBy("piece").collect()
+    units = inputs.tone_model_units(spark, data_dir).orderBy("unit").collect()
+    return partial(
+        PieceToneScorer,
+        [r.piece for r in pieces],
+        [r.vector for r in pieces],
+        [r.bias for r in units],
+        [r.input_weights for r in units],
+        [r.output_weights for r in units],
+    )
 
 
 def pretrained_tone_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class logits (negative, positive, neutral) per filing text from the supplied classifier.
 
-    The model is set with ``alphaloom.tone.model`` (ONNX) and ``alphaloom.tone.tokenizer``
-    (tokenizers JSON); without them the lexicon scorer runs on the same batch path.
+    That is the one in the tables ``tone_model_pieces`` and ``tone_model_units``, or an ONNX
+    model set with ``alphaloom.tone.model`` and ``alphaloom.tone.tokenizer`` (tokenizers JSON).
     """
     texts = filing_paragraph_text(spark, data_dir)
     return TX.classify_texts(texts, _scorer_factory(spark, data_dir))
 
 
 def filing_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve tickers, list 8-K and 10-K filings, extract text and score it with the
-    supplied classifier; gives (ticker, accession, date, form, sentiment) events."""
-    from alphaloom.functions.numeric import softmax_difference
+    """Score the 8-K and 10-K filings of every resolved ticker with the supplied classifier.
 
+    Stores and returns the (ticker, accession, date, form, sentiment) events.
+    """
     logits = pretrained_tone_logits(spark, data_dir)
     scores = logits.select("url", softmax_difference("logits", pos=1, neg=0).alias("sentiment"))
-    return S.sentiment_events(ticker_cik(spark, data_dir), selected_filings(spark, data_dir), scores)
+    events = S.sentiment_events(ticker_cik(spark, data_dir), selected_filings(spark, data_dir), scores)
+    out = job_dir(spark, "classified_sentiment_events", data_dir)
+    sources.write_table(events, out)
+    return spark.read.parquet(out)

@@ -38,6 +38,14 @@ def tone_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.read_tone_lexicon(spark, sources.table_path(data_dir, "tone_lexicon"))
 
 
+def tone_model_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources.read_tone_model_pieces(spark, sources.table_path(data_dir, "tone_model_pieces"))
+
+
+def tone_model_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources.read_tone_model_units(spark, sources.table_path(data_dir, "tone_model_units"))
+
+
 def version(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """A short text that changes whenever a file of the tables does.
 

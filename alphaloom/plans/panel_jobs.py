@@ -59,6 +59,19 @@ def unique_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def security_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which security carried which ticker when.
+
+    Rows of dates on which a security carries several tickers go to a conflict table.
+    """
+    wide = clean_panel_wide(spark, data_dir)
+    conflicts = wide.join(P.ticker_conflicts(wide), ["permno", "date"], "left_semi")
+    sources.write_table(P.with_factor_map(conflicts), job_dir(spark, "ticker_conflicts", data_dir))
+    out = job_dir(spark, "security_history", data_dir)
+    sources.write_table(P.ticker_spells(wide), out)
+    return spark.read.parquet(out)
+
+
 def month_end_snapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean panel keeping off-month-end rows, moved to their calendar month-end."""
     return P.with_factor_map(clean_panel_wide(spark, data_dir, snap=True))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,13 @@ from alphaloom.operators import panel as P
 from alphaloom.operators import performance as R
 from alphaloom.operators import portfolio as PF
 from alphaloom.operators import sentiment as S
-from alphaloom.plans.filing_jobs import lexicon_events
+from alphaloom.operators import text as TX
+from alphaloom.operators import text_model as TM
+from alphaloom.plans import inputs
+from alphaloom.plans.filing_jobs import lexicon_events, selected_filings, ticker_cik
 from alphaloom.plans.model_jobs import ModelRun, listed_features
 from alphaloom.plans.panel_jobs import clean_panel_wide, market_series
+from alphaloom.plans.portfolio_jobs import monthly_long_short_holdings
 from alphaloom.session import cut_lineage, job_dir
 
 
@@ -103,3 +109,72 @@ def filing_event_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean excess return in the months around 8-K and 10-K filings, by form type and tone."""
     panel = clean_panel_wide(spark, data_dir).select("stock_ticker", "year_month", "stock_exret")
     return S.event_study(panel, lexicon_events(spark, data_dir))
+
+
+def filing_text_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a classifier of next-month gains on filing texts, and measure it on later filings.
+
+    Stores every test filing's probability and label, and the word weights of a refit on all
+    examples (the row without a word is the intercept).
+    """
+    panel = clean_panel_wide(spark, data_dir).select("stock_ticker", "year_month", "stock_exret")
+    filings = selected_filings(spark, data_dir).join(ticker_cik(spark, data_dir), "cik").select(
+        "stock_ticker", "accession_number", F.col("filing_date").alias("date"), F.col("filing_href").alias("url")
+    )
+    labelled = cut_lineage(spark, TM.labelled_filings(filings, S.monthly_returns(panel)))
+    bodies = inputs.filing_docs(spark, data_dir).join(labelled.select("url"), "url", "left_semi")
+    vectors, vocabulary = TM.word_vectors(
+        cut_lineage(spark, TX.paragraph_text(TX.latest_bodies(bodies)).select("url", "text"))
+    )
+    examples = cut_lineage(spark, labelled.join(vectors, "url"))
+
+    keys = ["stock_ticker", "accession_number"]
+    folds = TM.validate_in_time(examples, keys)
+    none = spark.createDataFrame(
+        [], "fold int, stock_ticker string, accession_number string, date date, label int, probability double"
+    )
+    predictions = reduce(DataFrame.unionByName, [f.predictions for f in folds if f.predictions is not None], none)
+    sources.write_table(predictions, job_dir(spark, "filing_text_predictions", data_dir))
+
+    weights = []
+    gains, n = examples.agg(F.sum("label"), F.count("*")).first()
+    if n and 0 < gains < n:
+        model = TM.fit_words(examples, n)
+        weights = [(None, float(model.intercept)), *zip(vocabulary, model.coefficients.toArray().tolist())]
+    sources.write_table(
+        spark.createDataFrame(weights, "word string, weight double"), job_dir(spark, "filing_text_weights", data_dir)
+    )
+    return spark.createDataFrame([f.scores for f in folds], TM.FOLD_SCORES)
+
+
+def annual_report_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each annual report differs from the company's previous one, and the stock's next return."""
+    reports = selected_filings(spark, data_dir).where("form_type = '10-K'").select(
+        "cik", "accession_number", "filing_date", F.col("filing_href").alias("url")
+    )
+    bodies = inputs.filing_docs(spark, data_dir).join(reports.select("url"), "url", "left_semi")
+    texts = TX.paragraph_text(TX.latest_bodies(bodies)).select("url", "text")
+    changes = TM.text_changes(cut_lineage(spark, reports.join(texts, "url")))
+
+    panel = clean_panel_wide(spark, data_dir).select("stock_ticker", "year_month", "stock_exret")
+    returns = S.monthly_returns(panel).withColumnRenamed("month_return", "next_exret")
+    listed = changes.join(ticker_cik(spark, data_dir), "cik").select(
+        "*", F.upper("stock_ticker").alias("ticker"), F.add_months(F.trunc("filing_date", "month"), 1).alias("year_month")
+    )
+    out = job_dir(spark, "annual_report_change", data_dir)
+    sources.write_table(
+        listed.join(returns, ["ticker", "year_month"], "left").select(
+            "stock_ticker", "accession_number", "previous_accession_number", "filing_date", "similarity", "next_exret"
+        ),
+        out,
+    )
+    return spark.read.parquet(out)
+
+
+def strategy_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, which factors the monthly long/short strategy bets on."""
+    wide = clean_panel_wide(spark, data_dir)
+    factors = P.factor_columns(wide.drop("year_month"))
+    out = job_dir(spark, "strategy_exposure", data_dir)
+    sources.write_table(FX.factor_exposures(wide, monthly_long_short_holdings(spark, data_dir), factors), out)
+    return spark.read.parquet(out)

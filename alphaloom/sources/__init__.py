@@ -9,6 +9,8 @@ from alphaloom.sources.tables import (
     read_panel,
     read_table,
     read_tone_lexicon,
+    read_tone_model_pieces,
+    read_tone_model_units,
     table_path,
     write_table,
 )

@@ -68,6 +68,19 @@ TONE_LEXICON_SCHEMA = T.StructType(
     [T.StructField("word", T.StringType()), T.StructField("tone", T.StringType())]
 )
 
+_NUMBERS = T.ArrayType(T.DoubleType())
+
+TONE_MODEL_PIECES_SCHEMA = T.StructType([T.StructField("piece", T.StringType()), T.StructField("vector", _NUMBERS)])
+
+TONE_MODEL_UNITS_SCHEMA = T.StructType(
+    [
+        T.StructField("unit", T.StringType()),
+        T.StructField("bias", T.DoubleType()),
+        T.StructField("input_weights", _NUMBERS),
+        T.StructField("output_weights", _NUMBERS),
+    ]
+)
+
 HOLDINGS_SCHEMA = T.StructType(
     [
         T.StructField("stock_ticker", T.StringType()),
@@ -194,6 +207,14 @@ def read_tone_lexicon(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, TONE_LEXICON_SCHEMA)
 
 
+def read_tone_model_pieces(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, TONE_MODEL_PIECES_SCHEMA)
+
+
+def read_tone_model_units(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, TONE_MODEL_UNITS_SCHEMA)
+
+
 def write_table(
     df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None
 ) -> None:

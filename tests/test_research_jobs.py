@@ -6,6 +6,7 @@ import itertools
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from alphaloom.operators import factor_tests, filings, panel, sentiment
 from alphaloom.operators import models as M
@@ -145,6 +146,38 @@ def test_event_study_counts_each_event_with_a_return(spark):
     assert found["10-K", "neutral", -3].t_stat is None
 
 
+def test_exposures_match_pandas(small_panel):
+    """One security is held twice, one lacks a value, and one has two versions of a value."""
+    frame, pdf = small_panel
+    changed = pdf.iloc[[1]].assign(a=99.0)
+    pdf = pd.concat([pdf, changed])
+    extra = frame.where(f"permno = 1 and date = '{MONTHS[0]}'").distinct().withColumn("a", F.lit(99.0))
+    held = [(MONTHS[0], 1, 0.5), (MONTHS[0], 1, 0.5), (MONTHS[0], 4, -1.0)]
+    holdings = frame.sparkSession.createDataFrame(held, "date date, permno long, weight double")
+    found = {r.factor: r for r in factor_tests.factor_exposures(frame.union(extra), holdings, ["a", "b", "still"]).collect()}
+    day = pdf[pdf.date == MONTHS[0]]
+    for factor in ("a", "b", "still"):
+        values = day[["permno", factor]].astype(float).dropna().drop_duplicates().groupby("permno")[factor].mean()
+        z = (values - values.mean()) / values.std(ddof=0) if factor != "still" else values * 0
+        assert found[factor].exposure == pytest.approx(sum(w * z.get(p, 0.0) for _, p, w in held), abs=1e-9)
+        assert found[factor].n_missing == sum(p not in values for _, p, _ in held)
+
+
+def test_ticker_spells_follow_changes_and_reuse(spark):
+    rows = [
+        (1, MONTHS[0], "A"), (1, MONTHS[1], "B"), (1, MONTHS[1], "B"), (1, MONTHS[3], "A"),
+        (2, MONTHS[0], "B"), (2, MONTHS[1], "C"), (2, MONTHS[1], "D"), (2, MONTHS[3], "B"),
+    ]
+    history = spark.createDataFrame(rows, "permno long, date date, stock_ticker string")
+    assert [tuple(r) for r in panel.ticker_conflicts(history).collect()] == [(2, MONTHS[1])]
+    assert sorted(tuple(r) for r in panel.ticker_spells(history).collect()) == [
+        (1, "A", MONTHS[0], MONTHS[0], 1, 1),
+        (1, "A", MONTHS[3], MONTHS[3], 1, 1),
+        (1, "B", MONTHS[1], MONTHS[1], 1, 2),
+        (2, "B", MONTHS[0], MONTHS[3], 2, 2),
+    ]
+
+
 def test_conflicting_rows_are_marked_and_copies_dropped(spark):
     day = MONTHS[0]
     rows = spark.createDataFrame(

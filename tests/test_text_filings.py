@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -131,10 +132,11 @@ def test_feed_stream_restarts_match_batch(spark, sf01):
 
 
 def test_batch_scorer_path_matches_lexicon_logits(spark, sf01):
-    from alphaloom.plans import filing_jobs
+    from alphaloom.plans import filing_jobs, inputs
 
     jvm = {r.url: r.logits for r in filing_jobs.tone_score(spark, sf01).collect()}
-    batch = {r.url: r.logits for r in filing_jobs.pretrained_tone_logits(spark, sf01).collect()}
+    scorer = partial(TX.LexiconBatchScorer, *TX.lexicon_arrays(inputs.tone_lexicon(spark, sf01)))
+    batch = {r.url: r.logits for r in TX.classify_texts(filing_jobs.filing_paragraph_text(spark, sf01), scorer).collect()}
     assert set(jvm) == set(batch)
     for url, logits in jvm.items():
         assert batch[url] == pytest.approx(logits, abs=1e-12)
