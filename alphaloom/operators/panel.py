@@ -152,7 +152,7 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def key_audit(panel: DataFrame, broadcast_rows: int = 200_000) -> DataFrame:
+def key_audit(panel: DataFrame) -> DataFrame:
     """Each (ticker, date) occurring more than once, with copies and versions.
 
     First the narrow key columns are counted (partial aggregation keeps a hot key
@@ -164,7 +164,7 @@ def key_audit(panel: DataFrame, broadcast_rows: int = 200_000) -> DataFrame:
     keys = panel.groupBy("stock_ticker", "date").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("permno").alias("n_permnos")
     ).filter(F.col("n_rows") > 1)
-    dup_keys = broadcast_if_small(keys.select("stock_ticker", "date"), broadcast_rows)
+    dup_keys = broadcast_if_small(keys.select("stock_ticker", "date"))
     dups = panel.join(dup_keys, ["stock_ticker", "date"], "left_semi")
     versions = (
         dups.groupBy(*panel.columns)

@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast by ``broadcast_if_small``.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Most bytes, written out as JSON, that a side may have to be broadcast by ``broadcast_if_small``.
+MOST_BROADCAST_BYTES = 64 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,15 +54,15 @@ def path_missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
     """Hint a broadcast only when the side is proven small.
 
-    Counts the rows (the side is expected to be a dimension table or an aggregate)
-    and returns the broadcast-hinted frame when the count is within ``max_rows``;
+    Measures the rows (the side is expected to be a dimension table or an aggregate)
+    and returns the broadcast-hinted frame when they are within ``most_bytes``;
     otherwise the frame is returned as is and the planner (with AQE) chooses.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= most_bytes else df
 
 
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
