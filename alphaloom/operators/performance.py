@@ -82,7 +82,7 @@ def max_monthly_loss(aligned: DataFrame, by=None) -> DataFrame:
     return g.select(*by, F.col("__w.portfolio_return").alias("max_monthly_loss"), F.col("__w.date").alias("date"))
 
 
-def cumulative_returns(aligned: DataFrame, by=None, include_initial: bool = False) -> DataFrame:
+def cumulative_returns(aligned: DataFrame, by=None) -> DataFrame:
     """Running growth of one unit: wealth = prod(1 + e), market_wealth = prod(1 + m)."""
     by = list(by or [])
     w = _w(by)
