@@ -13,6 +13,8 @@ from alphaloom.operators.models import PARTIAL_SCHEMA, sum_partials
 
 # Below this amount a mean, a deviation or a coefficient is rounding noise.
 NOISE = 1e-12
+# Factor values that one task ranks, about: its sorts and sums hold them several times.
+VALUES_PER_TASK = 500_000
 
 
 def information_coefficients(panel: DataFrame, factors: list[str]) -> DataFrame:
@@ -21,15 +23,17 @@ def information_coefficients(panel: DataFrame, factors: list[str]) -> DataFrame:
     A security's value on a date is the mean of its different values there, so repeated
     rows change nothing.  The next return joins the wide panel; then one shuffle by
     (factor, date) serves the averaging, both rankings and the correlation.  A window
-    holds one month's securities and spills when they are many.
+    holds one month's securities and spills when they are many.  The panel's rows are counted
+    first, so that larger panels take more tasks and not larger ones.
     """
+    n_tasks = max(panel.sparkSession.sparkContext.defaultParallelism, panel.count() * len(factors) // VALUES_PER_TASK + 1)
     returns = panel.where("stock_exret is not null").groupBy("permno", "date").agg(
         F.expr("avg(distinct stock_exret)").alias("next_return")
     )
     upcoming = returns.withColumn("date", F.last_day(F.add_months("date", -1)))
     rows = panel.select("permno", "date", *factors).join(upcoming, ["permno", "date"])
     long = rows.unpivot(["permno", "date", "next_return"], factors, "factor", "value").where("value is not null")
-    pairs = long.repartition("factor", "date").groupBy("factor", "date", "permno").agg(
+    pairs = long.repartition(n_tasks, "factor", "date").groupBy("factor", "date", "permno").agg(
         F.expr("avg(distinct value)").alias("value"), F.max("next_return").alias("next_return")
     )
 

@@ -220,3 +220,12 @@ def test_holdings_without_weight_are_refused(spark, tmp_path):
     spark.sql("select 1.0D stock_exret, date'2020-01-31' date").write.parquet(path)
     with pytest.raises(ValueError, match="weight"):
         backtest_jobs.read_holdings(spark, path)
+
+
+def test_rankings_take_more_tasks_for_more_values(spark, monkeypatch):
+    rows = [(month, permno, 0.01 * permno, float(permno % 7)) for month in MONTHS for permno in range(50)]
+    frame = spark.createDataFrame(rows, "date date, permno long, stock_exret double, a double")
+    monkeypatch.setattr(factor_tests, "VALUES_PER_TASK", 4)
+    found = factor_tests.information_coefficients(frame, ["a"])
+    assert found.rdd.getNumPartitions() == 51
+    assert {r.n_pairs for r in found.collect()} == {50}
