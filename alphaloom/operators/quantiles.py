@@ -22,7 +22,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
+# One task merges the sketches of all others, and a sketch holds up to about this many values.
+# A band then has under a thousandth of its group.
+DEFAULT_ACCURACY = 10_000
 
 
 def _probes(qs: list[float], accuracy: int) -> list[float]:

@@ -93,3 +93,14 @@ def test_planted_factor_ranks_first(spark):
     df = spark.createDataFrame(rows, "permno long, date long, stock_ticker string, stock_exret double, planted double, noise double")
     scores = {r.factor: r.mi for r in MI.mutual_information(df, ["planted", "noise"], range_rows=500).collect()}
     assert scores["planted"] > 0.5 > scores["noise"]
+
+
+def test_sketches_that_meet_in_one_task_are_small(spark, monkeypatch):
+    asked = []
+    taken = Q.column_quantiles
+    monkeypatch.setattr(Q, "column_quantiles", lambda wide, columns, qs, accuracy: asked.append(accuracy) or taken(wide, columns, qs, accuracy))
+    wide = spark.range(1000).selectExpr("cast(id as double) a")
+    summary = wide.selectExpr("'a' column", "a value").groupBy("column").agg({"value": "count"}).selectExpr("column", "`count(value)` count", "0D min", "999D max")
+    bounds = Q.column_bounds(wide, summary, [0.5])
+    got = Q.exact_quantiles(wide.selectExpr("'a' column", "a value"), ["column"], "value", [0.5], ["median"], bounds=bounds)
+    assert got.first().median == 499.5 and max(asked) <= 10_000
