@@ -1,8 +1,10 @@
 """Model statistics and fits against direct NumPy solutions."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from alphaloom.operators import features as FT
@@ -177,3 +179,16 @@ def test_removal_losses_equal_refits(spark):
         r = mean_r2(grams.without(f))
         assert found[f] == pytest.approx((r, mean_r2(grams) - r), abs=1e-9)
     assert found["f0"][1] > 0.3 and found["f3"][1] == pytest.approx(0, abs=1e-12)
+
+
+def test_gram_pass_holds_few_rows_at_once():
+    frame = pd.DataFrame({"__seg": 0, "__y": 1.0, **{f"f{i}": np.arange(10_000.0) for i in range(100)}})
+    run = M._gram_partials(100, np.zeros(100), 0.0, 8192)
+    tracemalloc.start()
+    try:
+        parts = list(run([frame]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < frame.memory_usage().sum()
+    assert parts[0]["values"][0][0] == pytest.approx(np.sum(np.arange(10_000.0) ** 2))
