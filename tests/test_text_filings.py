@@ -1,6 +1,7 @@
 """Filer lookup, feed parsing, paragraph text, tone scores and the feed stream."""
 
 import datetime as dt
+import html
 import math
 import os
 import tempfile
@@ -80,6 +81,16 @@ def test_paragraph_text(spark):
     assert r.text == "Profits & gains rose Second bold ’q“"
 
 
+def test_only_references_are_decoded_in_python(spark):
+    # made-up texts with whole, cut off, unknown and doubly escaped references
+    texts = ["a &amp;lt; b&nbsp;&NotEqualTilde;&notit; &#8217;&#x41;&#0;&bogus; &", "&amp;&amp;", "no reference", "", "&" + "x" * 50 + ";"]
+    df = spark.createDataFrame([(t, t) for t in texts], "source string, text string")
+    decoded = TX.decode_references(df, "text")
+    assert {r.source: r.text for r in decoded.collect()} == {t: html.unescape(t) for t in texts}
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "unescape_html(__kinds" in plan
+
+
 def test_tone_counts_first_512_words(spark):
     text = " ".join(["gain"] * 500 + ["loss"] * 20) + " Ünïcode-letters 42"
     df = spark.createDataFrame([("u", text), ("e", "")], "url string, text string")
