@@ -157,3 +157,9 @@ def test_large_lexicon(spark):
     lexicon = spark.range(25_000).selectExpr("concat('W', translate(cast(id as string), '0123456789', 'ABCDEFGHIJ')) word", "if(id % 2 = 0, 'positive', 'negative') tone")
     counts = TX.tone_counts(spark.createDataFrame([("u", "wbc wbd other"), ("v", None)], "url string, text string"), *TX.lexicon_arrays(lexicon))
     assert {(r.url, r.n_words, r.n_positive, r.n_negative) for r in counts.collect()} == {("u", 3, 1, 1), ("v", 0, 0, 0)}
+
+
+def test_white_space_of_any_kind_becomes_one_blank(spark):
+    html = "<p>\u2003one two\u00a0\u00a0three \t\n four\u3000five  six\x85 </p>"
+    docs = spark.createDataFrame([("u", html, None)], "url string, html string, fetched_at timestamp")
+    assert TX.paragraph_text(docs).first().text == "one two three four five six"
