@@ -163,3 +163,24 @@ def test_white_space_of_any_kind_becomes_one_blank(spark):
     html = "<p>\u2003one two\u00a0\u00a0three \t\n four\u3000five  six\x85 </p>"
     docs = spark.createDataFrame([("u", html, None)], "url string, html string, fetched_at timestamp")
     assert TX.paragraph_text(docs).first().text == "one two three four five six"
+
+
+def test_classifier_gets_only_the_words_it_reads(spark):
+    pieces = ["[CLS]", "[SEP]", "[UNK]", "gain", "loss"]
+    vectors = [[0.0, 0.0], [0.0, 0.0], [0.1, 0.1], [1.0, 0.0], [0.0, 1.0]]
+
+    def make_scorer():
+        score = TX.PieceToneScorer(pieces, vectors, [0.0], [[1.0, -1.0]], [[-1.0, 1.0, 0.0]])
+
+        def checked(texts):
+            assert all(len(t.split()) <= TX.MAX_WORDS for t in texts if t)
+            return score(texts)
+
+        return checked
+
+    long = " ".join(["gain", "loss", "gain"] * 170 + ["loss"] * 5000)
+    texts = [long, "gain loss", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "url int, text string")
+    found = {r.url: r.logits for r in TX.classify_texts(rows, make_scorer, words_read=TX.MAX_WORDS).collect()}
+    whole = TX.PieceToneScorer(pieces, vectors, [0.0], [[1.0, -1.0]], [[-1.0, 1.0, 0.0]])(texts).tolist()
+    assert [found[k] for k in range(4)] == whole
