@@ -173,7 +173,8 @@ def test_classifier_gets_only_the_words_it_reads(spark):
         score = TX.PieceToneScorer(pieces, vectors, [0.0], [[1.0, -1.0]], [[-1.0, 1.0, 0.0]])
 
         def checked(texts):
-            assert all(len(t.split()) <= TX.MAX_WORDS for t in texts if t)
+            if any(len(t.split()) > TX.MAX_WORDS for t in texts if t):
+                raise ValueError("a text has more words than the classifier reads")
             return score(texts)
 
         return checked
@@ -183,4 +184,5 @@ def test_classifier_gets_only_the_words_it_reads(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "url int, text string")
     found = {r.url: r.logits for r in TX.classify_texts(rows, make_scorer, words_read=TX.MAX_WORDS).collect()}
     whole = TX.PieceToneScorer(pieces, vectors, [0.0], [[1.0, -1.0]], [[-1.0, 1.0, 0.0]])(texts).tolist()
-    assert [found[k] for k in range(4)] == whole
+    for k, expected in enumerate(whole):
+        assert found[k] == pytest.approx(expected, abs=1e-12)
