@@ -136,6 +136,8 @@ def remove_repeated_spans(docs: DataFrame, width: int = SPAN, least_words: int =
     def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([t if t is None or c is None else cut_sentences(t, [(s["sentence"], s["span"]) for s in c], width, least_words) for t, c in zip(texts, found)], dtype=object)
 
+    # Spark repeats a deterministic function for every filter on its result; this one runs once for each text.
+    cut = cut.asNondeterministic()
     met = docs.join(by_doc, F.coalesce(docs["doc_id"].cast("long"), last) == by_doc["cut_place"], "left")
     text = F.when(by_doc["cuts"].isNull(), docs["text"]).otherwise(cut(docs["text"], by_doc["cuts"]))
     columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "cut_spans"]

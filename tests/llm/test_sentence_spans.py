@@ -3,6 +3,7 @@
 import random
 import re
 
+import corpus_pipeline
 from alphaloom.llm import sentence_spans
 
 
@@ -77,6 +78,13 @@ def test_passages_without_whole_sentences(spark):
     assert got[100] == texts[100] and len(got[101].split()) <= 25
 
 
+def test_texts_are_cut_once_where_rows_are_chosen_by_them(spark):
+    """A second pass would take twice the time and twice the Python workers."""
+    docs = spark.createDataFrame([(1, "x", 1)], "doc_id long, text string, n_chars long")
+    chosen = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert chosen._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_batches_do_not_change_sentences():
     texts = ["one two three four five six seven eight nine ten eleven twelve thirteen", "a b c d e f g h i j k l m n o p", "x"]
     together = sentence_spans._spans(texts, 1, 1)
